@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convive.plans.quality import flagged
+from convive.plans.quality import FLAGS_CTE, flagged
+from convive.plans.staging import KEPT_VERSIONS_CTE
 
 TRUST_THRESHOLD = 0.75
 MIN_EDGE_WEIGHT = 0.1
@@ -96,3 +97,42 @@ def leave_last_out(curated: DataFrame) -> DataFrame:
     return (t.join(per_ub, ["user_id", "business_id"], "left")
             .select("user_id", "review_id", "business_id", "n_train",
                     (F.col("_nb") >= 2).alias("target_repeated")))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+CURATED_CTE = r"""
+curated AS (
+  SELECT s.review_id, s.user_id, s.business_id, s.review_ts, s.stars, f.trust,
+         greatest(0.1e0, f.trust * s.stars / 5e0) AS edge_weight, f.trust >= 0.75e0 AS trusted
+  FROM staged s JOIN flags f USING (review_id))"""
+
+_PREFIX = f"WITH {KEPT_VERSIONS_CTE},\n{FLAGS_CTE},\n{CURATED_CTE}\n"
+
+CURATED_INTERACTIONS_SQL = _PREFIX + "SELECT * FROM curated"
+
+USER_FEATURES_SQL = _PREFIX + """
+SELECT user_id, count(*) AS n_reviews, count(DISTINCT business_id) AS n_businesses,
+       avg(stars) AS mean_stars, avg(trust) AS mean_trust,
+       min(review_ts) AS first_review_ts, max(review_ts) AS last_review_ts
+FROM curated GROUP BY user_id"""
+
+USER_ITEMS_SQL = _PREFIX + """
+SELECT user_id, list(business_id ORDER BY review_ts, review_id) AS business_ids,
+       count(*) AS n, count(DISTINCT business_id) AS n_distinct
+FROM curated GROUP BY user_id"""
+
+ITEM_POPULARITY_SQL = _PREFIX + """,
+c AS (SELECT business_id, count(*) AS n FROM curated GROUP BY business_id)
+SELECT business_id, n, pow(n, 0.75e0) / (SELECT sum(pow(n, 0.75e0)) FROM c) AS prob FROM c"""
+ITEM_POPULARITY_SQL = ITEM_POPULARITY_SQL.replace("\n,\nc AS", ",\nc AS")
+
+LEAVE_LAST_OUT_SQL = _PREFIX + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY review_ts DESC, review_id DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id) AS n_user,
+         count(*) OVER (PARTITION BY user_id, business_id) AS n_ub
+  FROM curated)
+SELECT user_id, review_id, business_id, n_user - 1 AS n_train, n_ub >= 2 AS target_repeated
+FROM ranked WHERE rn = 1 AND n_user >= 2"""
+LEAVE_LAST_OUT_SQL = LEAVE_LAST_OUT_SQL.replace("\n,\nranked AS", ",\nranked AS")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convive.functions import text_key, utc_date
+from convive.plans.staging import KEPT_VERSIONS_CTE
 
 RAPID_SECONDS = 300
 BURST_MIN = 5
@@ -135,3 +136,59 @@ def coordinated_texts(staged: DataFrame) -> DataFrame:
         .where(F.col("n_users") >= 2)
         .select("norm_text", "n_users", F.col("n_reviews").cast("long").alias("n_reviews"),
                 "first_ts", "last_ts"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Follows ``staging.KEPT_VERSIONS_CTE``; defines ``flags`` (one row per staged
+# review with the flag columns) with plain per-user windows.
+
+FLAGS_CTE = r"""
+flag_base AS (
+  SELECT s.*, CAST(s.review_ts AT TIME ZONE 'UTC' AS DATE) AS visit_date,
+         CASE WHEN length(lower(regexp_replace(text, '^\s+|\s+$', '', 'g'))) > 0
+              THEN lower(regexp_replace(text, '^\s+|\s+$', '', 'g')) END AS norm
+  FROM staged s),
+shared_texts AS (
+  SELECT norm FROM flag_base WHERE norm IS NOT NULL
+  GROUP BY norm HAVING count(DISTINCT user_id) >= 2),
+flag_raw AS (
+  SELECT review_id, user_id,
+    coalesce(epoch_us(review_ts) - epoch_us(lag(review_ts) OVER (
+      PARTITION BY user_id ORDER BY review_ts, review_id)) <= 300000000, false) AS rapid,
+    count(*) OVER (PARTITION BY user_id, visit_date) >= 5 AS burst,
+    CASE WHEN norm IS NULL THEN false
+         ELSE count(*) OVER (PARTITION BY user_id, norm) >= 2 END AS repeated_text,
+    CASE WHEN norm IS NULL THEN false
+         ELSE norm IN (SELECT norm FROM shared_texts) END AS coordinated
+  FROM flag_base),
+flags AS (
+  SELECT *, CAST(rapid AS INTEGER) + CAST(burst AS INTEGER) + CAST(repeated_text AS INTEGER)
+            + CAST(coordinated AS INTEGER) AS n_flags,
+         1e0 - 0.125e0 * (CAST(rapid AS INTEGER) + CAST(burst AS INTEGER)
+            + CAST(repeated_text AS INTEGER) + CAST(coordinated AS INTEGER)) AS trust
+  FROM flag_raw)"""
+
+FLAG_REVIEWS_SQL = f"WITH {KEPT_VERSIONS_CTE},\n{FLAGS_CTE}\nSELECT * FROM flags"
+
+DQ_REPORT_SQL = f"""WITH {KEPT_VERSIONS_CTE},
+{FLAGS_CTE},
+n AS (SELECT (SELECT count(*) FROM flags) AS staged, (SELECT count(*) FROM quarantined) AS q),
+c AS (
+  SELECT 'rapid' AS flag, count(*) FILTER (WHERE rapid) AS n FROM flags
+  UNION ALL SELECT 'burst', count(*) FILTER (WHERE burst) FROM flags
+  UNION ALL SELECT 'repeated_text', count(*) FILTER (WHERE repeated_text) FROM flags
+  UNION ALL SELECT 'coordinated', count(*) FILTER (WHERE coordinated) FROM flags
+  UNION ALL SELECT 'any', count(*) FILTER (WHERE n_flags >= 1) FROM flags
+  UNION ALL SELECT 'quarantined', count(*) FROM quarantined)
+SELECT flag, CAST(c.n AS BIGINT) AS n,
+       CASE WHEN flag = 'quarantined' THEN
+              CASE WHEN staged + q > 0 THEN c.n / (staged + q) ELSE 0e0 END
+            ELSE CASE WHEN staged > 0 THEN c.n / staged ELSE 0e0 END END AS share
+FROM c, n"""
+
+COORDINATED_TEXTS_SQL = f"""WITH {KEPT_VERSIONS_CTE},
+{FLAGS_CTE}
+SELECT norm AS norm_text, count(DISTINCT user_id) AS n_users, count(*) AS n_reviews,
+       min(review_ts) AS first_ts, max(review_ts) AS last_ts
+FROM flag_base WHERE norm IS NOT NULL
+GROUP BY norm HAVING count(DISTINCT user_id) >= 2"""

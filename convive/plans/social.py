@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convive.functions import trim_ws, utc_date
+from convive.plans.curation import CURATED_CTE
+from convive.plans.quality import FLAGS_CTE
+from convive.plans.staging import KEPT_VERSIONS_CTE
 
 MEMBER_CAP = 10
 
@@ -137,3 +140,69 @@ def group_seen_items(capped: DataFrame, curated: DataFrame) -> DataFrame:
             .groupBy("group_id", "business_id")
             .agg(F.sum("_n").cast("long").alias("visits"),
                  F.count(F.lit(1)).cast("long").alias("n_members")))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Brute force: pairs of visitors are formed per business-day and then
+# checked for friendship; fine for the small test folders only.
+
+SOCIAL_EDGES_CTE = r"""
+friend_entries AS (
+  SELECT user_id AS src_user_id, regexp_replace(e, '^\s+|\s+$', '', 'g') AS dst_user_id
+  FROM (SELECT user_id, unnest(string_split(friends, ',')) AS e FROM reviewers)),
+social AS (
+  SELECT DISTINCT src_user_id, dst_user_id FROM friend_entries
+  WHERE length(dst_user_id) > 0 AND dst_user_id <> 'None' AND dst_user_id <> src_user_id
+    AND dst_user_id IN (SELECT user_id FROM reviewers)),
+friends AS (
+  SELECT src_user_id AS a, dst_user_id AS b FROM social
+  UNION SELECT dst_user_id, src_user_id FROM social)"""
+
+GROUPS_CTE = r"""
+visits AS (
+  SELECT user_id, business_id, CAST(review_ts AT TIME ZONE 'UTC' AS DATE) AS visit_date,
+         min(review_ts) AS first_ts
+  FROM curated GROUP BY ALL),
+covisit AS (
+  SELECT v1.business_id, v1.visit_date, v1.user_id AS a, v2.user_id AS b
+  FROM visits v1 JOIN visits v2
+    ON v1.business_id = v2.business_id AND v1.visit_date = v2.visit_date
+   AND v1.user_id <> v2.user_id
+  WHERE (v1.user_id, v2.user_id) IN (SELECT (a, b) FROM friends)),
+groups AS (
+  SELECT DISTINCT v.business_id || '|' || strftime(v.visit_date, '%Y-%m-%d') AS group_id,
+         v.user_id, v.business_id, v.visit_date, v.first_ts
+  FROM visits v JOIN covisit c
+    ON c.a = v.user_id AND c.business_id = v.business_id AND c.visit_date = v.visit_date),
+group_edges AS (
+  SELECT group_id, business_id, min(visit_date) AS visit_dt, 1e0 AS edge_weight,
+         count(*) AS group_size
+  FROM groups GROUP BY group_id, business_id),
+capped AS (
+  SELECT group_id, user_id, CAST(rn - 1 AS INTEGER) AS pos FROM (
+    SELECT group_id, user_id, row_number() OVER (PARTITION BY group_id ORDER BY first_ts, user_id) AS rn
+    FROM groups) WHERE rn <= 10)"""
+
+_PREP = f"WITH {KEPT_VERSIONS_CTE},\n{FLAGS_CTE},\n{CURATED_CTE},\n{SOCIAL_EDGES_CTE},\n{GROUPS_CTE}\n"
+
+SOCIAL_EDGES_SQL = f"WITH {SOCIAL_EDGES_CTE}\nSELECT * FROM social"
+
+SOCIAL_DEGREE_SQL = f"""WITH {SOCIAL_EDGES_CTE}
+SELECT r.user_id,
+  (SELECT count(*) FROM social s WHERE s.src_user_id = r.user_id) AS out_degree,
+  (SELECT count(*) FROM social s WHERE s.dst_user_id = r.user_id) AS in_degree,
+  (SELECT count(DISTINCT b) FROM friends f WHERE f.a = r.user_id) AS n_friends
+FROM (SELECT DISTINCT user_id FROM reviewers) r"""
+
+FRIEND_COVISITS_SQL = _PREP + """
+SELECT DISTINCT business_id, visit_date, a AS user_a, b AS user_b FROM covisit WHERE a < b"""
+
+IMPLICIT_GROUPS_SQL = _PREP + "SELECT * FROM groups"
+GROUP_ITEM_EDGES_SQL = _PREP + "SELECT * FROM group_edges"
+GROUP_MEMBERS_CAPPED_SQL = _PREP + "SELECT * FROM capped"
+AVG_GROUP_SIZE_SQL = _PREP + """
+SELECT count(*) AS n_groups, coalesce(avg(n), 0e0) AS avg_size
+FROM (SELECT group_id, count(*) AS n FROM capped GROUP BY group_id)"""
+GROUP_SEEN_ITEMS_SQL = _PREP + """
+SELECT m.group_id, c.business_id, count(*) AS visits, count(DISTINCT m.user_id) AS n_members
+FROM capped m JOIN curated c USING (user_id) GROUP BY m.group_id, c.business_id"""

@@ -175,3 +175,39 @@ def merge_reviews(spark: SparkSession, raw: DataFrame, path: str,
     write_kept(raw.where(F.col("ingested_at") < cut), path, buckets)
     merge_delivery(spark, raw.where(F.col("ingested_at") >= cut), path, buckets)
     return staged_table(spark, path)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the staging rules over the raw ``reviews`` table,
+# used by the tests to check the DataFrame jobs.
+
+KEPT_VERSIONS_CTE = r"""
+kept_raw AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT r.*, row_number() OVER (
+      PARTITION BY review_id
+      ORDER BY ingested_at DESC, stars DESC NULLS LAST, text DESC NULLS LAST,
+               useful DESC NULLS LAST, review_ts DESC NULLS LAST,
+               user_id ASC NULLS LAST, business_id ASC NULLS LAST) AS rn
+    FROM reviews r) t
+  WHERE rn = 1),
+kept_typed AS (
+  SELECT *, CASE WHEN regexp_matches(regexp_replace(stars, '^\s+|\s+$', '', 'g'), '^[1-5](\.0)?$')
+                 THEN CAST(substr(regexp_replace(stars, '^\s+|\s+$', '', 'g'), 1, 1) AS INTEGER)
+            END AS stars_int
+  FROM kept_raw),
+kept AS (
+  SELECT *, CASE WHEN user_id IS NULL THEN 'null_user'
+                 WHEN business_id IS NULL THEN 'null_business'
+                 WHEN review_ts IS NULL THEN 'null_ts'
+                 WHEN stars_int IS NULL THEN 'bad_stars' END AS reason
+  FROM kept_typed),
+staged AS (
+  SELECT review_id, user_id, business_id, stars_int AS stars, useful, review_ts, text, ingested_at
+  FROM kept WHERE reason IS NULL),
+quarantined AS (
+  SELECT review_id, reason, stars AS stars_raw, user_id, business_id, ingested_at
+  FROM kept WHERE reason IS NOT NULL)"""
+
+STAGED_REVIEWS_SQL = f"WITH {KEPT_VERSIONS_CTE}\nSELECT * FROM staged"
+QUARANTINED_REVIEWS_SQL = f"WITH {KEPT_VERSIONS_CTE}\nSELECT * FROM quarantined"
