@@ -9,21 +9,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convive.plans import business, curation, quality, social, staging
+from pyspark.sql import functions as F
+
+from convive.plans import business, prepare, curation, quality, sampling, social, splits, staging, vocabulary
+from convive.session import checkpoint_root
 from convive.sources import Tables
 
 
 class Prepared:
     """Lazily built intermediate tables of the data preparation chain."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    # Tables read by several later steps are written once to the shared
+    # checkpoint folder (reliable checkpoint: survives executor loss and cuts
+    # the lineage), as a production run writes them as tables.
+    SHARED = ("curated", "edges", "groups", "vocab")
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.t = Tables(spark, data_dir)
         self.spark = spark
+        self.materialize = materialize
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, fn):
         if name not in self._cache:
-            self._cache[name] = fn()
+            df = fn()
+            if self.materialize and name in self.SHARED:
+                checkpoint_root(self.spark)
+                df = df.checkpoint(eager=True)
+            self._cache[name] = df
         return self._cache[name]
 
     def kept(self):
@@ -56,6 +69,29 @@ class Prepared:
     def capped(self):
         return self._get("capped", lambda: social.group_members_capped(self.groups()))
 
+    def vocab(self):
+        return self._get("vocab", lambda: vocabulary.index_vocabulary(
+            self.curated(), self.groups(), self.group_edges()))
+
+    def n_businesses(self):
+        return vocabulary.business_count(self.curated(), self.group_edges())
+
+    def popularity(self):
+        return self._get("popularity", lambda: curation.item_popularity(self.curated()))
+
+    def split(self):
+        return self._get("split", lambda: splits.split_temporal(self.group_edges()))
+
+    def seen(self):
+        return self._get("seen", lambda: social.group_seen_items(self.capped(), self.curated()))
+
+    def group_prob(self):
+        return self._get("group_prob", lambda: sampling.group_item_prob(
+            self.seen(), self.n_businesses()))
+
+    def last_out(self):
+        return self._get("last_out", lambda: curation.leave_last_out(self.curated()))
+
 
 def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return Prepared(spark, data_dir).staged()
@@ -146,3 +182,62 @@ def avg_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_seen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
     return social.group_seen_items(p.capped(), p.curated())
+
+
+def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Prepared(spark, data_dir).vocab()
+
+
+def split_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Prepared(spark, data_dir).split()
+
+
+def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.split_random(Prepared(spark, data_dir).group_edges())
+
+
+def group_item_prob(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Prepared(spark, data_dir).group_prob()
+
+
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sample_users(Prepared(spark, data_dir).last_out())
+
+
+def proxy_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return sampling.proxy_members(p.group_edges(), p.curated())
+
+
+def negatives_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return sampling.negatives_uv(p.curated(), p.popularity())
+
+
+def negatives_gv(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    train = p.split().where(F.col("split") == "train")
+    items = p.vocab().where(F.col("kind") == "business")
+    return sampling.negatives_gv(train, p.group_prob(), p.popularity(), items)
+
+
+def training_edges(p: Prepared) -> DataFrame:
+    """(graph, edge_key): curated reviews ('uv') and train group edges ('gv')."""
+    uv = p.curated().select(F.lit("uv").alias("graph"), F.col("review_id").alias("edge_key"))
+    gv = (p.split().where(F.col("split") == "train")
+          .select(F.lit("gv").alias("graph"),
+                  F.concat_ws("|", "group_id", "business_id").alias("edge_key")))
+    return uv.unionByName(gv)
+
+
+def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.epoch_batches(training_edges(Prepared(spark, data_dir)))
+
+
+def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return prepare.run_counts(p)
+
+
+def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.test_set(Prepared(spark, data_dir))

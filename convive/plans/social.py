@@ -183,7 +183,8 @@ capped AS (
     SELECT group_id, user_id, row_number() OVER (PARTITION BY group_id ORDER BY first_ts, user_id) AS rn
     FROM groups) WHERE rn <= 10)"""
 
-_PREP = f"WITH {KEPT_VERSIONS_CTE},\n{FLAGS_CTE},\n{CURATED_CTE},\n{SOCIAL_EDGES_CTE},\n{GROUPS_CTE}\n"
+PREP_SQL_PREFIX = f"WITH {KEPT_VERSIONS_CTE},\n{FLAGS_CTE},\n{CURATED_CTE},\n{SOCIAL_EDGES_CTE},\n{GROUPS_CTE}"
+_PREP = PREP_SQL_PREFIX + "\n"
 
 SOCIAL_EDGES_SQL = f"WITH {SOCIAL_EDGES_CTE}\nSELECT * FROM social"
 
