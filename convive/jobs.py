@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from convive.plans import business, prepare, curation, quality, sampling, social, splits, staging, vocabulary
+from convive.plans import business, prepare, serving, curation, quality, sampling, social, splits, staging, vocabulary
 from convive.session import checkpoint_root
 from convive.sources import Tables
 
@@ -241,3 +241,39 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.test_set(Prepared(spark, data_dir))
+
+
+# ------------------------------------------------------------ serving
+
+def _items(t: Tables) -> DataFrame:
+    return serving.item_table(t.item_factors(), t.businesses(), t.tag_keywords())
+
+
+def recommend_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return serving.recommend_users(t.rec_requests(), t.user_factors(), _items(t))
+
+
+def recommend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return serving.recommend_groups(t.rec_requests(), t.user_factors(), _items(t))
+
+
+def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return serving.serve_requests(t.rec_requests(), t.user_factors(), _items(t))
+
+
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return serving.rejected_requests(t.rec_requests(), t.user_factors())
+
+
+def member_influences(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return serving.member_influences(t.rec_requests(), t.user_factors())
+
+
+def filter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return serving.filter_candidates(t.rec_requests(), _items(t))
