@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from convive.plans import business, prepare, serving, curation, quality, sampling, social, splits, staging, vocabulary
+from convive.plans import business, evaluation, model, prepare, serving, curation, quality, sampling, social, splits, staging, vocabulary
 from convive.session import checkpoint_root
 from convive.sources import Tables
 
@@ -277,3 +277,103 @@ def member_influences(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return serving.filter_candidates(t.rec_requests(), _items(t))
+
+
+# ------------------------------------------------------------ model jobs
+
+def model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return model.model_stats(t.user_factors(), t.item_factors())
+
+
+def _group_emb(p: Prepared) -> DataFrame:
+    return p._get("group_emb", lambda: model.group_embeddings(p.capped(), p.t.user_factors()))
+
+
+def group_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _group_emb(Prepared(spark, data_dir))
+
+
+def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return model.recommend_all_users(t.user_factors(), t.item_factors())
+
+
+def recommend_implicit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return model.recommend_implicit_groups(_group_emb(p), p.t.item_factors())
+
+
+def score_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return model.score_interactions(p.curated(), p.t.user_factors(), p.t.item_factors())
+
+
+def score_group_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return model.score_group_edges(p.group_edges(), _group_emb(p), p.t.item_factors())
+
+
+# ------------------------------------------------------------ evaluation jobs
+
+def rank_group_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return evaluation.rank_group_targets(p.split(), _group_emb(p), p.t.item_factors())
+
+
+def eval_groups_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.metrics(rank_group_targets(spark, data_dir))
+
+
+def eval_groups_random(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    split = splits.split_random(p.group_edges())
+    proxy = sampling.proxy_members(p.group_edges(), p.curated())
+    return evaluation.eval_groups_random(split, proxy, p.t.user_factors(), p.t.item_factors())
+
+
+def _rank_users(p: Prepared, guard: bool) -> DataFrame:
+    return evaluation.rank_user_targets(p.last_out(), p.curated(), p.t.user_factors(),
+                                        p.t.item_factors(), guard_target=guard)
+
+
+def rank_user_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rank_users(Prepared(spark, data_dir), False)
+
+
+def eval_users_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.metrics(rank_user_targets(spark, data_dir))
+
+
+def eval_users_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.metrics(_rank_users(Prepared(spark, data_dir), True))
+
+
+def eval_users_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    sample = sampling.sample_users(p.last_out())
+    ranks = _rank_users(p, False).join(sample, "user_id", "left_semi")
+    return evaluation.metrics(ranks)
+
+
+def eval_users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return evaluation.eval_users_distinct(p.curated(), p.t.user_factors(), p.t.item_factors())
+
+
+def eval_popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return evaluation.eval_popularity_baseline(p.split(), p.capped(), p.popularity(), p.vocab())
+
+
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    emb = _group_emb(p)
+    return evaluation.evaluation_report({
+        "groups_temporal": evaluation.metrics(
+            evaluation.rank_group_targets(p.split(), emb, p.t.item_factors())),
+        "users_last": evaluation.metrics(_rank_users(p, False)),
+        "users_guarded": evaluation.metrics(_rank_users(p, True)),
+        "popularity": evaluation.eval_popularity_baseline(p.split(), p.capped(), p.popularity(),
+                                                          p.vocab()),
+    })
