@@ -10,6 +10,7 @@ from convive.functions import dot, vec_to_double
 from convive.operators.checks import assert_unique
 from convive.operators.pooling import pool_members
 from convive.operators.scoring import merge_top_n, top_n_blocked
+from convive.plans.social import PREP_SQL_PREFIX
 
 TOP_N = 10
 
@@ -72,3 +73,58 @@ def score_group_edges(group_edges: DataFrame, group_emb: DataFrame,
     i = item_factors.select("business_id", F.col("vec").alias("_v"))
     return (group_edges.select("group_id", "business_id").join(g, "group_id").join(i, "business_id")
             .select("group_id", "business_id", dot("_g", "_v").alias("score")))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _dot_sql(a: str, b: str) -> str:
+    return (f"list_reduce(list_transform(list_zip(CAST({a} AS DOUBLE[]), CAST({b} AS DOUBLE[])), "
+            "lambda z: z[1] * z[2]), lambda x, y: x + y)")
+
+
+GROUP_EMB_CTE = """
+gm AS (
+  SELECT c.group_id, c.pos, CAST(u.gamma AS DOUBLE) AS gamma, CAST(u.vec AS DOUBLE[]) AS vec
+  FROM capped c JOIN user_factors u USING (user_id)),
+gw AS (
+  SELECT group_id, pos, vec, exp(gamma - mx) / sum(exp(gamma - mx)) OVER (PARTITION BY group_id) AS w
+  FROM (SELECT *, max(gamma) OVER (PARTITION BY group_id) AS mx FROM gm)),
+group_emb AS (
+  SELECT group_id, CAST(max(n) AS INTEGER) AS n_members, list(s ORDER BY k) AS vec FROM (
+    SELECT group_id, k, sum(w * vec[k]) AS s, count(*) AS n
+    FROM (SELECT group_id, w, vec, unnest(range(1, len(vec) + 1)) AS k FROM gw)
+    GROUP BY group_id, k)
+  GROUP BY group_id)"""
+
+GROUP_EMBEDDINGS_SQL = f"{PREP_SQL_PREFIX},\n{GROUP_EMB_CTE}\nSELECT * FROM group_emb"
+
+MODEL_STATS_SQL = """
+SELECT (SELECT count(*) FROM user_factors) AS n_users, (SELECT count(*) FROM item_factors) AS n_items,
+       (SELECT CASE WHEN min(d) = max(d) THEN CAST(min(d) AS INTEGER) END FROM (
+          SELECT len(vec) AS d FROM user_factors UNION ALL SELECT len(vec) FROM item_factors)) AS dim"""
+
+RECOMMEND_ALL_USERS_SQL = f"""
+SELECT user_id, CAST(rank AS INTEGER) AS rank, business_id, score FROM (
+  SELECT u.user_id, i.business_id, {_dot_sql('u.vec', 'i.vec')} AS score,
+         row_number() OVER (PARTITION BY u.user_id
+                            ORDER BY {_dot_sql('u.vec', 'i.vec')} DESC, i.business_id) AS rank
+  FROM user_factors u CROSS JOIN item_factors i)
+WHERE rank <= 10"""
+
+RECOMMEND_IMPLICIT_GROUPS_SQL = f"""{PREP_SQL_PREFIX},
+{GROUP_EMB_CTE}
+SELECT group_id, CAST(rank AS INTEGER) AS rank, business_id, score FROM (
+  SELECT g.group_id, i.business_id, {_dot_sql('g.vec', 'i.vec')} AS score,
+         row_number() OVER (PARTITION BY g.group_id
+                            ORDER BY {_dot_sql('g.vec', 'i.vec')} DESC, i.business_id) AS rank
+  FROM group_emb g CROSS JOIN item_factors i)
+WHERE rank <= 10"""
+
+SCORE_INTERACTIONS_SQL = f"""{PREP_SQL_PREFIX}
+SELECT c.review_id, c.user_id, c.business_id, {_dot_sql('u.vec', 'i.vec')} AS score
+FROM curated c JOIN user_factors u USING (user_id) JOIN item_factors i USING (business_id)"""
+
+SCORE_GROUP_EDGES_SQL = f"""{PREP_SQL_PREFIX},
+{GROUP_EMB_CTE}
+SELECT e.group_id, e.business_id, {_dot_sql('g.vec', 'i.vec')} AS score
+FROM group_edges e JOIN group_emb g USING (group_id) JOIN item_factors i USING (business_id)"""
