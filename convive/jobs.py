@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from convive.plans import business, evaluation, model, prepare, serving, curation, quality, sampling, social, splits, staging, vocabulary
-from convive.session import checkpoint_root
+from convive.plans import business, evaluation, model, prepare, serving, training, curation, quality, sampling, social, splits, staging, vocabulary
+from convive.session import checkpoint_root, scratch_path
 from convive.sources import Tables
 
 
@@ -377,3 +377,69 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "popularity": evaluation.eval_popularity_baseline(p.split(), p.capped(), p.popularity(),
                                                           p.vocab()),
     })
+
+
+# ------------------------------------------------------------ training jobs
+
+def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.init_factors(Prepared(spark, data_dir).vocab())
+
+
+def training_inputs(p: Prepared) -> dict:
+    train = p.split().where(F.col("split") == "train").select("group_id", "business_id")
+    gv = train.join(p.group_edges().select("group_id", "business_id", "edge_weight"),
+                    ["group_id", "business_id"])
+    return dict(
+        factors0=training.init_factors(p.vocab()),
+        uv_edges=p.curated().select("review_id", "user_id", "business_id", "edge_weight"),
+        gv_edges=gv,
+        members=p.capped(),
+        popularity=p.popularity(),
+        group_prob=p.group_prob(),
+        items_idx=p.vocab().where(F.col("kind") == "business").select("id", "idx"),
+    )
+
+
+def train(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+          cfg: training.TrainConfig | None = None, stop_after_steps: int | None = None):
+    """Train in ``run_dir`` and return (trainer, state).
+
+    Without ``run_dir`` the run folder is derived from the data folder and
+    the configuration under the checkpoint root, so a repeated call resumes
+    or reuses the same run instead of training again.
+    """
+    import hashlib
+
+    cfg = cfg or training.TrainConfig()
+    if run_dir is None:
+        key = hashlib.md5(f"{data_dir}|{cfg}".encode()).hexdigest()[:16]
+        run_dir = f"{checkpoint_root(spark).rstrip('/')}/train-{key}"
+    p = Prepared(spark, data_dir)
+    trainer = training.Trainer(spark, run_dir, cfg)
+    state = trainer.fit(**training_inputs(p), stop_after_steps=stop_after_steps)
+    return trainer, state
+
+
+def train_joint(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, state = train(spark, data_dir)
+    return training.factors_from_state(state)
+
+
+def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    trainer, _ = train(spark, data_dir)
+    return trainer.epoch_loss()
+
+
+def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors after the first optimizer step of a fresh training run, for
+    the rows the step changed, with the largest change per row."""
+    trainer, state = train(spark, data_dir, run_dir=scratch_path(spark, "adam-step"),
+                           stop_after_steps=1)
+    f0 = spark.read.parquet(f"{trainer.run}/state-0").select(
+        "kind", "id", F.col("vec").alias("vec_before"))
+    return (state.join(f0, ["kind", "id"])
+            .withColumn("max_change", F.array_max(
+                F.zip_with("vec", "vec_before", lambda a, b: F.abs(a - b))))
+            .where(F.col("max_change") > 0)
+            .select("kind", "id", F.transform("vec", lambda x: x.cast("float")).alias("vec"),
+                    F.col("gamma").cast("float").alias("gamma"), "max_change"))

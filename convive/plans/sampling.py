@@ -81,20 +81,24 @@ def group_item_prob(seen: DataFrame, n_businesses, eps: float = SMOOTHING,
 
 
 def negatives_uv(curated: DataFrame, popularity: DataFrame, k: int = N_NEGATIVES,
-                 seed: int = 42) -> DataFrame:
+                 seed: int = 42, extra_keys: tuple = ()) -> DataFrame:
     """``k`` popularity-weighted draws with replacement for every
-    interaction; the edge's own business is not excluded."""
-    draws = (curated.select("review_id")
+    interaction; the edge's own business is not excluded.  ``extra_keys``
+    (e.g. an epoch column) are kept and enter the draw's hash."""
+    extra = list(extra_keys)
+    draws = (curated.select(*extra, "review_id")
              .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-             .withColumn("_u", uniform(f"{seed}|neg_uv", F.col("review_id"), F.col("k"))))
+             .withColumn("_u", uniform(f"{seed}|neg_uv", *[F.col(c) for c in extra],
+                                       F.col("review_id"), F.col("k"))))
     weights = popularity.select(F.col("business_id").alias("item"), F.col("prob").alias("w"))
     picked = draw_weighted(draws, weights, "_u")
-    return picked.select("review_id", F.col("k").cast("int").alias("k"),
+    return picked.select(*extra, "review_id", F.col("k").cast("int").alias("k"),
                          F.col("item").alias("business_id"))
 
 
 def negatives_gv(train_edges: DataFrame, group_prob: DataFrame, popularity: DataFrame,
-                 businesses: DataFrame, k: int = N_NEGATIVES, seed: int = 42) -> DataFrame:
+                 businesses: DataFrame, k: int = N_NEGATIVES, seed: int = 42,
+                 extra_keys: tuple = ()) -> DataFrame:
     """``k`` group-aware draws for every training group edge.
 
     A group's distribution is a mixture: with probability
@@ -105,10 +109,12 @@ def negatives_gv(train_edges: DataFrame, group_prob: DataFrame, popularity: Data
     the vocabulary's business ids with a dense ``idx``.
     """
     base = SMOOTHING ** POWER
-    edges = train_edges.select("group_id", "business_id")
+    extra = list(extra_keys)
+    edges = train_edges.select(*extra, "group_id", "business_id")
+    keys = [*extra, "group_id", "business_id", "k"]
     draws = (edges.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-             .withColumn("_u1", uniform(f"{seed}|neg_gv_mix", "group_id", "business_id", "k"))
-             .withColumn("_u2", uniform(f"{seed}|neg_gv_pick", "group_id", "business_id", "k")))
+             .withColumn("_u1", uniform(f"{seed}|neg_gv_mix", *keys))
+             .withColumn("_u2", uniform(f"{seed}|neg_gv_pick", *keys)))
     visited = group_prob.where(F.col("business_id").isNotNull())
     rest = group_prob.where(F.col("business_id").isNull()).select(
         "group_id", F.col("prob").alias("_p0"), F.col("n_unvisited").alias("_nu"))
@@ -125,23 +131,22 @@ def negatives_gv(train_edges: DataFrame, group_prob: DataFrame, popularity: Data
     uni = (has.where(F.col("_u1") < F.col("_p_uniform"))
            .withColumn("_idx", F.floor(F.col("_u2") * F.col("_n")).cast("long"))
            .join(businesses.select(F.col("idx").alias("_idx"), F.col("id").alias("neg")), "_idx")
-           .select("group_id", "business_id", "k", "neg"))
+           .select(*keys, "neg"))
     seen_w = visited.select("group_id", F.col("business_id").alias("item"),
                             (F.pow(F.col("visits").cast("double") + F.lit(SMOOTHING), F.lit(POWER))
                              - F.lit(base)).alias("w"))
-    part = (has.where(F.col("_u1") >= F.col("_p_uniform"))
-            .select("group_id", "business_id", "k", "_u2"))
+    part = has.where(F.col("_u1") >= F.col("_p_uniform")).select(*keys, "_u2")
     vis = (draw_weighted(part, seen_w, "_u2", key_cols=["group_id"])
-           .select("group_id", "business_id", "k", F.col("item").alias("neg")))
+           .select(*keys, F.col("item").alias("neg")))
     pop = popularity.select(F.col("business_id").alias("item"), F.col("prob").alias("w"))
-    fb = (draw_weighted(no_dist.select("group_id", "business_id", "k", "_u2"), pop, "_u2")
-          .select("group_id", "business_id", "k", F.col("item").alias("neg")))
+    fb = (draw_weighted(no_dist.select(*keys, "_u2"), pop, "_u2")
+          .select(*keys, F.col("item").alias("neg")))
     return (uni.unionByName(vis).unionByName(fb)
-            .select("group_id", "business_id", F.col("k").cast("int").alias("k"),
+            .select(*extra, "group_id", "business_id", F.col("k").cast("int").alias("k"),
                     F.col("neg").alias("neg_business_id")))
 
 
-def epoch_batches(edges: DataFrame, epochs: int = 10, batch_size: int = 512, seed: int = 42,
+def epoch_batches(edges: DataFrame, epochs: int = 10, batch_size: int = 512, seed=42,
                   n_buckets: int = 1024) -> DataFrame:
     """Shuffle the edges of each (epoch, graph) and cut them into batches.
 
