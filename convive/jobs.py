@@ -443,3 +443,11 @@ def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("max_change") > 0)
             .select("kind", "id", F.transform("vec", lambda x: x.cast("float")).alias("vec"),
                     F.col("gamma").cast("float").alias("gamma"), "max_change"))
+
+
+def merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage deliveries before 2024-01-01 UTC, merge the rest in place into
+    the kept-version table (a new folder under the checkpoint root), and
+    return the staged table."""
+    t = Tables(spark, data_dir)
+    return staging.merge_reviews(spark, t.reviews(), scratch_path(spark, "staged"))
