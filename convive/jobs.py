@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convive.plans import business, evaluation, model, prepare, serving, training, curation, quality, sampling, social, splits, staging, vocabulary
-from convive.session import checkpoint_root, scratch_path
+from convive.session import checkpoint_root, materialize, scratch_path
 from convive.sources import Tables
 
 
 class Prepared:
     """Lazily built intermediate tables of the data preparation chain."""
 
-    # Tables read by several later steps are written once to the shared
-    # checkpoint folder (reliable checkpoint: survives executor loss and cuts
-    # the lineage), as a production run writes them as tables.
-    SHARED = ("curated", "edges", "groups", "vocab")
+    # Tables read by several later steps are written once as Parquet to the
+    # shared checkpoint folder (as a production run writes them as tables):
+    # later steps read them with column pruning instead of recomputing.
+    SHARED = ("staged", "curated", "edges", "groups", "vocab")
 
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.t = Tables(spark, data_dir)
@@ -34,8 +34,7 @@ class Prepared:
         if name not in self._cache:
             df = fn()
             if self.materialize and name in self.SHARED:
-                checkpoint_root(self.spark)
-                df = df.checkpoint(eager=True)
+                df = materialize(df, name)
             self._cache[name] = df
         return self._cache[name]
 

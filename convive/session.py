@@ -72,3 +72,13 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint
+    root and read it back: the lineage is cut, the data survives executor
+    loss, and later reads get column pruning and filter pushdown."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
