@@ -36,7 +36,9 @@ FLAG_COLUMNS = ["review_id", "user_id", "rapid", "burst", "repeated_text", "coor
                 "n_flags", "trust"]
 
 
-def _time_flags(staged: DataFrame, rapid_seconds: int, burst_min: int) -> DataFrame:
+def time_flags(staged: DataFrame, rapid_seconds: int = RAPID_SECONDS,
+               burst_min: int = BURST_MIN) -> DataFrame:
+    """rapid and burst; both depend only on the same user's reviews."""
     day = staged.withColumn("visit_date", utc_date("review_ts"))
     # Per (user, date): number of reviews and the last (ts, id) of the day.
     daily = (day.groupBy("user_id", "visit_date")
@@ -61,25 +63,35 @@ def _time_flags(staged: DataFrame, rapid_seconds: int, burst_min: int) -> DataFr
     return out
 
 
-def _text_flags(staged: DataFrame) -> DataFrame:
-    keyed = staged.withColumn("_tkey", text_key("text"))
-    per_user_text = (keyed.where(F.col("_tkey").isNotNull())
-                     .groupBy("user_id", "_tkey").agg(F.count(F.lit(1)).alias("_n_ut")))
-    per_text = per_user_text.groupBy("_tkey").agg(F.count(F.lit(1)).alias("_n_users"))
-    text_flags = (per_user_text.join(per_text, "_tkey")
-                  .select("user_id", "_tkey",
-                          (F.col("_n_ut") >= 2).alias("repeated_text"),
-                          (F.col("_n_users") >= 2).alias("coordinated")))
-    return (keyed.join(text_flags, ["user_id", "_tkey"], "left")
+def key_text_flags(keyed: DataFrame, key: str) -> DataFrame:
+    """repeated_text and coordinated from a text digest column ``key``.
+
+    Counts per (user, digest) and distinct users per digest are
+    aggregations (map-side partial counts), joined back on (user, digest).
+    """
+    k = F.col(key)
+    per_user_text = (keyed.where(k.isNotNull())
+                     .groupBy("user_id", key).agg(F.count(F.lit(1)).alias("_n_ut")))
+    per_text = per_user_text.groupBy(key).agg(F.count(F.lit(1)).alias("_n_users"))
+    per_key = (per_user_text.join(per_text, key)
+               .select("user_id", key,
+                       (F.col("_n_ut") >= 2).alias("repeated_text"),
+                       (F.col("_n_users") >= 2).alias("coordinated")))
+    return (keyed.join(per_key, ["user_id", key], "left")
             .withColumn("repeated_text", F.coalesce("repeated_text", F.lit(False)))
-            .withColumn("coordinated", F.coalesce("coordinated", F.lit(False)))
-            .drop("_tkey"))
+            .withColumn("coordinated", F.coalesce("coordinated", F.lit(False))))
+
+
+def text_flags(staged: DataFrame) -> DataFrame:
+    """repeated_text and coordinated; both depend only on the reviews with
+    the same normalised text."""
+    return key_text_flags(staged.withColumn("_tkey", text_key("text")), "_tkey").drop("_tkey")
 
 
 def flagged(staged: DataFrame, rapid_seconds: int = RAPID_SECONDS,
             burst_min: int = BURST_MIN) -> DataFrame:
     """Staged rows with the four flags, ``n_flags`` and ``trust`` added."""
-    out = _text_flags(_time_flags(staged, rapid_seconds, burst_min))
+    out = text_flags(time_flags(staged, rapid_seconds, burst_min))
     n = sum(F.col(f).cast("int") for f in FLAG_NAMES)
     return (out.withColumn("n_flags", n.cast("int"))
             .withColumn("trust", F.lit(1.0) - F.lit(FLAG_WEIGHT) * F.col("n_flags")))
