@@ -131,6 +131,21 @@ def _pair_blocks(queries: DataFrame, items: DataFrame, q_key: str, i_key: str,
     return q, i
 
 
+def _frame(columns: dict, keys: tuple) -> pd.DataFrame:
+    """Result frame of a block; key columns stay ``object`` even when empty
+    (an empty list would become float64, which Arrow cannot turn into a
+    string column), the others get float64 (score) or int64 (counts)."""
+    out = {}
+    for name, values in columns.items():
+        if name in keys:
+            out[name] = pd.Series(values, dtype=object)
+        elif name == "score":
+            out[name] = pd.Series(values, dtype=np.float64)
+        else:
+            out[name] = pd.Series(values, dtype=np.int64)
+    return pd.DataFrame(out)
+
+
 def _count(df: DataFrame) -> int:
     return df.count()
 
@@ -161,8 +176,7 @@ def top_n_blocked(queries: DataFrame, items: DataFrame, *, q_key: str = "qid",
 
     def score_block(_key, qp: pd.DataFrame, ip: pd.DataFrame) -> pd.DataFrame:
         if len(qp) == 0 or len(ip) == 0:
-            return pd.DataFrame({q_key: pd.Series([], dtype=object), i_key: [], "score": [],
-                                 "n_pass": []})
+            return _frame({q_key: [], i_key: [], "score": [], "n_pass": []}, (q_key, i_key))
         ip = ip.reset_index(drop=True)
         Q = _stack(qp["qvec"])
         V = _stack(ip["ivec"])
@@ -191,7 +205,8 @@ def top_n_blocked(queries: DataFrame, items: DataFrame, *, q_key: str = "qid",
             for j in order:
                 out_q.append(qp[q_key].iat[r]); out_i.append(ids[near][j])
                 out_s.append(float(ex[j])); out_n.append(-1)
-        return pd.DataFrame({q_key: out_q, i_key: out_i, "score": out_s, "n_pass": out_n})
+        return _frame({q_key: out_q, i_key: out_i, "score": out_s, "n_pass": out_n},
+                      (q_key, i_key))
 
     res = (q.groupBy("_rb", "_ib").cogroup(i.groupBy("_rb", "_ib"))
            .applyInPandas(score_block, schema))
@@ -239,8 +254,7 @@ def rank_blocked(cases: DataFrame, items: DataFrame, *, q_key: str = "qid",
 
     def rank_block(_key, qp: pd.DataFrame, ip: pd.DataFrame) -> pd.DataFrame:
         if len(qp) == 0 or len(ip) == 0:
-            return pd.DataFrame({q_key: pd.Series([], dtype=object), "n_ahead": [],
-                                 "n_unmasked": []})
+            return _frame({q_key: [], "n_ahead": [], "n_unmasked": []}, (q_key,))
         ip = ip.reset_index(drop=True)
         Q = _stack(qp["qvec"])
         V = _stack(ip["ivec"])
@@ -268,7 +282,7 @@ def rank_blocked(cases: DataFrame, items: DataFrame, *, q_key: str = "qid",
             out_q.append(qp[q_key].iat[r])
             out_a.append(int(ahead.sum()))
             out_u.append(int(keep.sum()))
-        return pd.DataFrame({q_key: out_q, "n_ahead": out_a, "n_unmasked": out_u})
+        return _frame({q_key: out_q, "n_ahead": out_a, "n_unmasked": out_u}, (q_key,))
 
     res = (q.groupBy("_rb", "_ib").cogroup(i.groupBy("_rb", "_ib"))
            .applyInPandas(rank_block, schema))
