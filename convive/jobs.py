@@ -324,6 +324,13 @@ def eval_groups_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics(rank_group_targets(spark, data_dir))
 
 
+def eval_groups_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temporal group evaluation split by capped group size."""
+    p = Prepared(spark, data_dir)
+    ranks = evaluation.rank_group_targets(p.split(), _group_emb(p), p.t.item_factors())
+    return evaluation.metrics_by_group_size(ranks, p.capped())
+
+
 def eval_groups_random(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
     split = splits.split_random(p.group_edges())

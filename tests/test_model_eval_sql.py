@@ -15,6 +15,7 @@ CASES = [
     (jobs.score_group_edges, model.SCORE_GROUP_EDGES_SQL),
     (jobs.rank_group_targets, evaluation.RANK_GROUP_TARGETS_SQL),
     (jobs.eval_groups_temporal, evaluation.EVAL_GROUPS_TEMPORAL_SQL),
+    (jobs.eval_groups_by_size, evaluation.EVAL_GROUPS_BY_SIZE_SQL),
     (jobs.rank_user_targets, evaluation.RANK_USER_TARGETS_SQL),
     (jobs.eval_users_last, evaluation.EVAL_USERS_LAST_SQL),
     (jobs.eval_users_guarded, evaluation.EVAL_USERS_GUARDED_SQL),
@@ -30,3 +31,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql, digits=9)
+
+
+def test_size_cases_add_up(spark, sf001):
+    by_size = jobs.eval_groups_by_size(spark, sf001)
+    total = {r.metric: r.value for r in jobs.eval_groups_temporal(spark, sf001).collect()}
+    per_size = by_size.where("metric = 'cases'").collect()
+    assert sum(r.value for r in per_size) == total["cases"]
+    assert all(r.group_size in ("1", "2", "3", "4", "5+") for r in per_size)
