@@ -109,6 +109,10 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_report(p.flags(), p.quarantine())
 
 
+def flag_rate_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flag_rates_by_business(Prepared(spark, data_dir).flagged())
+
+
 def coordinated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coordinated_texts(Prepared(spark, data_dir).staged())
 

@@ -125,6 +125,19 @@ def dq_report(flags: DataFrame, quarantine: DataFrame) -> DataFrame:
         F.when(divisor > 0, F.col("n") / divisor).otherwise(F.lit(0.0)).cast("double").alias("share"))
 
 
+def flag_rates_by_business(flagged_rows: DataFrame) -> DataFrame:
+    """Per business: staged reviews, the share carrying each flag and any
+    flag, and their mean trust.  Review spam aimed at one business shows as
+    high shares there.  One aggregation with partial sums before the
+    shuffle, so a business holding a large part of all reviews costs one
+    row per task, not its reviews."""
+    return flagged_rows.groupBy("business_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_reviews"),
+        *[F.avg(F.col(f).cast("double")).alias(f"share_{f}") for f in FLAG_NAMES],
+        F.avg((F.col("n_flags") >= 1).cast("double")).alias("share_any"),
+        F.avg("trust").cast("double").alias("mean_trust"))
+
+
 def coordinated_texts(staged: DataFrame) -> DataFrame:
     """Normalised texts posted by at least 2 distinct users.
 
@@ -198,6 +211,16 @@ SELECT flag, CAST(c.n AS BIGINT) AS n,
             ELSE CASE WHEN staged > 0 THEN c.n / staged ELSE 0e0 END END AS share
 FROM c, n"""
 
+FLAG_RATES_BY_BUSINESS_SQL = f"""WITH {KEPT_VERSIONS_CTE},
+{FLAGS_CTE}
+SELECT s.business_id, count(*) AS n_reviews,
+       avg(CAST(f.rapid AS DOUBLE)) AS share_rapid, avg(CAST(f.burst AS DOUBLE)) AS share_burst,
+       avg(CAST(f.repeated_text AS DOUBLE)) AS share_repeated_text,
+       avg(CAST(f.coordinated AS DOUBLE)) AS share_coordinated,
+       avg(CAST(f.n_flags >= 1 AS DOUBLE)) AS share_any, avg(f.trust) AS mean_trust
+FROM flags f JOIN staged s USING (review_id)
+GROUP BY s.business_id"""
+
 COORDINATED_TEXTS_SQL = f"""WITH {KEPT_VERSIONS_CTE},
 {FLAGS_CTE}
 SELECT norm AS norm_text, count(DISTINCT user_id) AS n_users, count(*) AS n_reviews,

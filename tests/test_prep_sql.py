@@ -12,6 +12,7 @@ CASES = [
     (jobs.flag_reviews, quality.FLAG_REVIEWS_SQL),
     (jobs.dq_report, quality.DQ_REPORT_SQL),
     (jobs.coordinated_texts, quality.COORDINATED_TEXTS_SQL),
+    (jobs.flag_rate_by_business, quality.FLAG_RATES_BY_BUSINESS_SQL),
 ]
 
 
