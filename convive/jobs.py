@@ -307,6 +307,14 @@ def recommend_implicit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.recommend_implicit_groups(_group_emb(p), p.t.item_factors())
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    items = p.t.item_factors()
+    return model.recommendation_coverage(
+        model.recommend_all_users(p.t.user_factors(), items),
+        model.recommend_implicit_groups(_group_emb(p), items), items, p.t.businesses())
+
+
 def score_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
     return model.score_interactions(p.curated(), p.t.user_factors(), p.t.item_factors())

@@ -59,6 +59,39 @@ def recommend_implicit_groups(group_emb: DataFrame, item_factors: DataFrame,
                      item_factors, n)
 
 
+def recommendation_coverage(user_lists: DataFrame, group_lists: DataFrame,
+                            item_factors: DataFrame, businesses: DataFrame) -> DataFrame:
+    """How much of the catalogue the precomputed lists reach, per population
+    ('users', 'groups'): lists, distinct businesses and their share of the
+    businesses with vectors, distinct cities and their share of those
+    businesses' cities (cities compared as stored, nulls not counted).
+    Both populations always have a row; shares are 0 for an empty catalogue.
+    The two catalogue totals are single-row aggregates."""
+    catalogue = item_factors.select("business_id").join(
+        businesses.select("business_id", "city"), "business_id", "left")
+    totals = catalogue.agg(F.count(F.lit(1)).alias("nb"), F.count_distinct("city").alias("nc"))
+    nb, nc = totals.first()
+    recs = (user_lists.select(F.lit("users").alias("population"), F.col("user_id").alias("_key"),
+                              "business_id")
+            .unionByName(group_lists.select(F.lit("groups").alias("population"),
+                                            F.col("group_id").alias("_key"), "business_id")))
+    per = (recs.join(catalogue, "business_id", "left").groupBy("population")
+           .agg(F.count_distinct("_key").alias("n_lists"),
+                F.count_distinct("business_id").alias("n_businesses"),
+                F.count_distinct("city").alias("n_cities")))
+    pops = recs.sparkSession.createDataFrame([("users",), ("groups",)], "population string")
+
+    def share(col, total):
+        return (F.coalesce(F.col(col), F.lit(0)) / F.lit(total)) if total else F.lit(0.0)
+
+    return pops.join(per, "population", "left").select(
+        "population",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_lists", "n_businesses")],
+        share("n_businesses", nb).cast("double").alias("business_coverage"),
+        F.coalesce(F.col("n_cities"), F.lit(0)).cast("long").alias("n_cities"),
+        share("n_cities", nc).cast("double").alias("city_coverage"))
+
+
 def score_interactions(curated: DataFrame, user_factors: DataFrame,
                        item_factors: DataFrame) -> DataFrame:
     u = user_factors.select("user_id", F.col("vec").alias("_u"))
@@ -128,3 +161,20 @@ SCORE_GROUP_EDGES_SQL = f"""{PREP_SQL_PREFIX},
 {GROUP_EMB_CTE}
 SELECT e.group_id, e.business_id, {_dot_sql('g.vec', 'i.vec')} AS score
 FROM group_edges e JOIN group_emb g USING (group_id) JOIN item_factors i USING (business_id)"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH u AS ({RECOMMEND_ALL_USERS_SQL}),
+g AS ({RECOMMEND_IMPLICIT_GROUPS_SQL}),
+cat AS (SELECT i.business_id, b.city FROM item_factors i LEFT JOIN businesses b USING (business_id)),
+tot AS (SELECT count(*) AS nb, count(DISTINCT city) AS nc FROM cat),
+recs AS (SELECT 'users' AS population, user_id AS key, business_id FROM u
+         UNION ALL SELECT 'groups', group_id, business_id FROM g),
+per AS (
+  SELECT population, count(DISTINCT key) AS n_lists, count(DISTINCT r.business_id) AS n_b,
+         count(DISTINCT c.city) AS n_c
+  FROM recs r LEFT JOIN cat c USING (business_id) GROUP BY population)
+SELECT pop.population, coalesce(n_lists, 0) AS n_lists, coalesce(n_b, 0) AS n_businesses,
+       CASE WHEN nb > 0 THEN coalesce(n_b, 0) / nb ELSE 0e0 END AS business_coverage,
+       coalesce(n_c, 0) AS n_cities,
+       CASE WHEN nc > 0 THEN coalesce(n_c, 0) / nc ELSE 0e0 END AS city_coverage
+FROM (VALUES ('users'), ('groups')) pop(population) LEFT JOIN per USING (population), tot"""

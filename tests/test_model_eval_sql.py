@@ -11,6 +11,7 @@ CASES = [
     (jobs.group_embeddings, model.GROUP_EMBEDDINGS_SQL),
     (jobs.recommend_all_users, model.RECOMMEND_ALL_USERS_SQL),
     (jobs.recommend_implicit_groups, model.RECOMMEND_IMPLICIT_GROUPS_SQL),
+    (jobs.recommendation_coverage, model.RECOMMENDATION_COVERAGE_SQL),
     (jobs.score_interactions, model.SCORE_INTERACTIONS_SQL),
     (jobs.score_group_edges, model.SCORE_GROUP_EDGES_SQL),
     (jobs.rank_group_targets, evaluation.RANK_GROUP_TARGETS_SQL),
