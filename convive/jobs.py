@@ -367,6 +367,16 @@ def eval_users_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics(_rank_users(Prepared(spark, data_dir), True))
 
 
+def eval_users_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-last-out user evaluation over trusted interactions only: held-out
+    targets and masked history both come from the trusted subset."""
+    p = Prepared(spark, data_dir)
+    trusted = p.curated().where(F.col("trusted"))
+    ranks = evaluation.rank_user_targets(curation.leave_last_out(trusted), trusted,
+                                         p.t.user_factors(), p.t.item_factors())
+    return evaluation.metrics(ranks)
+
+
 def eval_users_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
     sample = sampling.sample_users(p.last_out())

@@ -21,6 +21,7 @@ CASES = [
     (jobs.eval_users_last, evaluation.EVAL_USERS_LAST_SQL),
     (jobs.eval_users_guarded, evaluation.EVAL_USERS_GUARDED_SQL),
     (jobs.eval_users_sampled, evaluation.EVAL_USERS_SAMPLED_SQL),
+    (jobs.eval_users_trusted, evaluation.EVAL_USERS_TRUSTED_SQL),
     (jobs.eval_users_distinct, evaluation.EVAL_USERS_DISTINCT_SQL),
     (jobs.eval_popularity_baseline, evaluation.EVAL_POPULARITY_BASELINE_SQL),
     (jobs.evaluation_report, evaluation.EVALUATION_REPORT_SQL),
