@@ -101,17 +101,26 @@ def judge_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 50_00
     or 1) teach a decision list for the others, on at most ``most_labelled``
     labelled documents; without any, only the base applies.
 
-    Returns doc_id, the counts of :mod:`convive.llm.words`, base_failed, rule
+    Returns doc_id, text_key (xxhash64 of the text), the counts of :mod:`convive.llm.words`, base_failed, rule
     (the number of the rejecting rule or null) and kept.  A null text has no
     words; rows that repeat a doc_id are judged each by their text.
     """
-    counts = materialize(text_counts(docs), "text-counts")
+    counts = materialize(text_counts(docs.withColumn("text_key", F.xxhash64("text")), "text_key"),
+                         "text-counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = counts.withColumn("base_failed", failed).select(
-        "*", *(c.alias(n) for n, c in FEATURES.items()))
+        "*", *(F.expr(c).alias(n) for n, c in FEATURES.items()))
     names = list(FEATURES)
     sample = (labelled_sample(rows.where("not base_failed").select("doc_id", *names), labels,
                               "quality", most_labelled).select(*names, "label").toPandas())
     rules = learn_rules(sample[names].to_numpy(float), sample["label"].to_numpy() == 0, names)
     return (rows.withColumn("rule", F.when(~F.col("base_failed"), first_rule(rules)))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()).drop(*names))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps."""
+    kept = judge_quality(docs, labels, **settings).where("kept").select(
+        F.col("doc_id").alias("kept_doc"), F.col("text_key").alias("kept_text"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_doc"))
+                     & (F.xxhash64(docs["text"]) == F.col("kept_text")), "left_semi")

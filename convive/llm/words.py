@@ -18,15 +18,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_upper", "n_digits", "n_calls")
 #: What rules and classifiers see: shares that don't follow a text's length.
 FEATURES = {
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "distinct_share": F.col("n_distinct_words") / F.greatest("n_words", F.lit(1)),
-    "words_a_line": F.col("n_words") / F.greatest("n_lines", F.lit(1)),
-    "upper_share": F.col("n_upper") / F.greatest("word_chars", F.lit(1)),
-    "digit_share": F.col("n_digits") / F.greatest("word_chars", F.lit(1)),
-    "call_share": F.col("n_calls") / F.greatest("n_words", F.lit(1)),
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "distinct_share": "n_distinct_words / greatest(n_words, 1)",
+    "words_a_line": "n_words / greatest(n_lines, 1)",
+    "upper_share": "n_upper / greatest(word_chars, 1)",
+    "digit_share": "n_digits / greatest(word_chars, 1)",
+    "call_share": "n_calls / greatest(n_words, 1)",
 }
 
 
