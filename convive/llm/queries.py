@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convive.llm import mixing, packing, sharding, token_files
+from convive.llm import (mixing, near_duplicates, neighbours, packing, quality_rules, secrets, sharding,
+                         site_quality, token_files, url_templates)
 from convive.llm.tokens import tokenizer_file
 from convive.session import scratch_path
 
@@ -40,3 +41,41 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and offset of each piece of each document."""
     return packing.pack_documents(read(spark, data_dir, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the base and the learned rules keep it."""
+    return quality_rules.judge_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def judge_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from its text, its source and its language there."""
+    return site_quality.judge_sites(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"),
+                                    host="source", path="lang")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold secrets."""
+    return secrets.scan_secrets(read(spark, data_dir, "documents"))
+
+
+#: Which hosts and paths to take or leave, whatever their pages hold.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by rule or by what pages of its path template hold."""
+    pages = url_templates.label_pages(read(spark, data_dir, "pages"))
+    return url_templates.judge_urls(pages, URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
