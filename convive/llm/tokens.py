@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import string
 from array import array
 from collections.abc import Callable
@@ -22,7 +21,9 @@ _LONGEST_KEPT = 40
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 
-_SPACE_RUN = re.compile(r"(?<=\s) |^ $")
+#: White space that a text can't be cut behind: a space after it belongs to one run.
+_RUNS = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
+_ASCII_RUNS = [r for r in _RUNS if r.isascii()]
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -86,8 +87,8 @@ class WordEncoder:
             return None
         if not self.lead:
             return text.split()
-        # White space before a space: the run of white space must not be cut apart.
-        return None if _SPACE_RUN.search(text) else text.split(" ")
+        runs = _ASCII_RUNS if text.isascii() else _RUNS
+        return None if text == " " or any(r in text for r in runs) else text.split(" ")
 
     def _learn(self, words: set[str]) -> None:
         """Adds ``words`` to the known ones; punctuation at a word's end is looked up apart."""
@@ -125,7 +126,7 @@ class WordEncoder:
             self.known.clear()
         self._learn(new - self.known.keys())
         first, rest, known = iter(firsts), iter(self._ids(whole) if whole else []), self.known
-        out = [next(rest) if p is None else next(first) + b"".join([known[w] for w in p])
+        out = [next(rest) if p is None else next(first) + b"".join(map(known.__getitem__, p))
                for p in parts]
         for w in new:
             if len(w) > _LONGEST_KEPT:
