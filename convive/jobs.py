@@ -7,6 +7,8 @@ scheduler or notebook calls.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -429,23 +431,30 @@ def training_inputs(p: Prepared) -> dict:
 
 
 def train(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-          cfg: training.TrainConfig | None = None, stop_after_steps: int | None = None):
+          cfg: training.TrainConfig | None = None, **limits):
     """Train in ``run_dir`` and return (trainer, state).
 
-    Without ``run_dir`` the run folder is derived from the data folder and
-    the configuration under the checkpoint root, so a repeated call resumes
-    or reuses the same run instead of training again.
+    Without ``run_dir`` the run folder is derived from the input files (path,
+    size and time of change) and the configuration under the checkpoint root,
+    so a repeated call goes on with or reuses the same run, and changed input
+    starts a new one.
     """
-    import hashlib
-
     cfg = cfg or training.TrainConfig()
-    if run_dir is None:
-        key = hashlib.md5(f"{data_dir}|{cfg}".encode()).hexdigest()[:16]
-        run_dir = f"{checkpoint_root(spark).rstrip('/')}/train-{key}"
     p = Prepared(spark, data_dir)
+    if run_dir is None:
+        key = hashlib.md5(f"{_input_files(p.t.reviews())}|{_input_files(p.t.reviewers())}|{cfg}".encode())
+        run_dir = f"{checkpoint_root(spark).rstrip('/')}/train-{key.hexdigest()[:16]}"
     trainer = training.Trainer(spark, run_dir, cfg)
-    state = trainer.fit(**training_inputs(p), stop_after_steps=stop_after_steps)
-    return trainer, state
+    if trainer.last_epoch() == cfg.epochs:
+        return trainer, trainer.state()
+    return trainer, trainer.fit(**training_inputs(p), **limits)
+
+
+def _input_files(df: DataFrame) -> str:
+    """Tells apart the contents of the files below a table at different times."""
+    f = "_metadata.file_"
+    files = df.select(f"{f}path", f"{f}size", f"{f}modification_time").distinct()
+    return str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
 
 
 def train_joint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,8 +471,8 @@ def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors after the first optimizer step of a fresh training run, for
     the rows the step changed, with the largest change per row."""
     trainer, state = train(spark, data_dir, run_dir=scratch_path(spark, "adam-step"),
-                           stop_after_steps=1)
-    f0 = spark.read.parquet(f"{trainer.run}/state-0").select(
+                           stop_after=1, most_steps=1)
+    f0 = trainer.state(0).select(
         "kind", "id", F.col("vec").alias("vec_before"))
     return (state.join(f0, ["kind", "id"])
             .withColumn("max_change", F.array_max(

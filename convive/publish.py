@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from convive import jobs
-from convive.plans import business, curation, evaluation, model, prepare, serving
+from convive.plans import business, curation, evaluation, model, prepare, serving, training
 from convive.sources import Tables
 from convive.sources.sinks import write_table
 
@@ -64,6 +64,19 @@ def publish_training_set(spark: SparkSession, data_dir: str, out_dir: str) -> st
     return out_dir
 
 
+def publish_training(spark: SparkSession, data_dir: str, out_dir: str, **settings) -> dict[str, str]:
+    """Trains on the current reviews and writes what serving reads:
+    ``user_factors`` and ``item_factors``, and the mean loss per epoch and
+    graph as ``epoch_loss``."""
+    trainer, state = jobs.train(spark, data_dir, **settings)
+    factors = training.factors_from_state(state)
+    return _write(out_dir, {
+        "user_factors": factors.where("kind = 'user'").selectExpr("id as user_id", "vec", "gamma"),
+        "item_factors": factors.where("kind = 'business'").selectExpr("id as business_id", "vec"),
+        "epoch_loss": trainer.epoch_loss(),
+    })
+
+
 def publish_recommendations(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Answers to the request table (user and group requests together), the
     rejected requests with reasons, the member influences of answered
