@@ -81,7 +81,7 @@ class Prepared:
         return self._get("popularity", lambda: curation.item_popularity(self.curated()))
 
     def split(self):
-        return self._get("split", lambda: splits.split_temporal(self.group_edges()))
+        return self._get("split", lambda: splits.split_auto(self.group_edges()))
 
     def seen(self):
         return self._get("seen", lambda: social.group_seen_items(self.capped(), self.curated()))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convive.functions import parse_stars, utc_timestamp
-from convive.session import checkpoint_root
+from convive.sources.sinks import current_version, read_buckets, replace_buckets
 
 STAGED_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "review_ts",
                   "text", "ingested_at"]
@@ -93,19 +93,6 @@ def quarantine_reviews(raw: DataFrame) -> DataFrame:
     return quarantine_from_kept(latest_versions(raw))
 
 
-def write_staging(raw: DataFrame, staged_path: str, quarantine_path: str) -> None:
-    """Write the staged and quarantine tables from one shuffle of the raw rows.
-
-    The kept versions are checkpointed once (lineage cut in the shared
-    checkpoint folder) and both tables are projections of them, so a rerun
-    over the same input writes the same tables.
-    """
-    checkpoint_root(raw.sparkSession)
-    kept = latest_versions(raw).checkpoint()
-    staged_from_kept(kept).write.mode("overwrite").parquet(staged_path)
-    quarantine_from_kept(kept).write.mode("overwrite").parquet(quarantine_path)
-
-
 # ---------------------------------------------------------------- merging
 
 def _bucket(col: str, n: int):
@@ -119,43 +106,27 @@ def kept_table(raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
 
 
 def write_kept(raw: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    kept_table(raw, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    replace_buckets(kept_table(raw, buckets), path)
 
 
 def merge_delivery(spark: SparkSession, delivery: DataFrame, path: str,
                    buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a delivery of raw review rows into the kept-version table at
-    ``path`` in place.
+    """Merge a delivery of raw review rows into the kept-version table at ``path``.
 
-    Only the hash buckets that the delivery touches are read and rewritten
-    (dynamic partition overwrite); the merged buckets are checkpointed first
-    so that the write does not read the folder it replaces.  Merging the
-    same delivery twice changes nothing.
+    Only the hash buckets that the delivery touches are read and written anew,
+    beside the old ones, which are in use until the merge is complete.  Merging
+    the same delivery twice changes nothing.
     """
-    checkpoint_root(spark)
-    delivery = delivery.select(*RAW_COLUMNS).withColumn("bucket", _bucket("review_id", buckets))
-    try:
-        current = spark.read.parquet(path)
-        has_table = True
-    except Exception:
-        has_table = False
-    if has_table:
-        touched = delivery.select("bucket").distinct()
-        old = (current.join(F.broadcast(touched), "bucket", "left_semi")
-               .select(*RAW_COLUMNS, "bucket"))
-        rows = old.unionByName(delivery)
-    else:
-        rows = delivery
-    merged = (latest_versions(rows.drop("bucket"))
-              .withColumn("bucket", _bucket("review_id", buckets))
-              .checkpoint())
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    rows = delivery.select(*RAW_COLUMNS)
+    if current_version(spark, path) is not None:
+        # At most `buckets` numbers.
+        touched = F.broadcast(rows.select(_bucket("review_id", buckets).alias("bucket")).distinct())
+        rows = rows.unionByName(read_kept(spark, path).join(touched, "bucket", "left_semi").select(*RAW_COLUMNS))
+    replace_buckets(kept_table(rows, buckets), path)
 
 
 def read_kept(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return read_buckets(spark, path)
 
 
 def staged_table(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 written as tables below an output folder.
 
 Every table is written with :func:`convive.sources.sinks.write_table` (a new
-version folder, then the ``_current`` marker), so a failed run leaves the
+numbered version), so a failed run leaves the
 previous version readable and running again gives the same content.
 Metrics are appended with the run time to results tables, so successive
 runs can be compared.  Each function returns ``{table name: path}``; read a
