@@ -84,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, tokens: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            for some in slices(pairs, lambda p: len(p[1]), 1 << 23):
+            for some in slices(pairs, lambda p: len(p[1]), 1 << 20):
                 rows = []
                 for (doc_id, _), ids in zip(some, encoder(tokenizer).encode([t for _, t in some])):
                     ids += end

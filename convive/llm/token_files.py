@@ -102,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         held = 0
         for batch in batches:
             pairs = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            for some in slices(pairs, lambda p: len(p[1]), 1 << 23):
+            for some in slices(pairs, lambda p: len(p[1]), 1 << 20):
                 for (doc_id, _), x in zip(some, encoder(tokenizer).encode([t for _, t in some])):
                     names.append(doc_id)
                     ids.append(x + end)

@@ -13,7 +13,7 @@ import numpy as np
 #: Separators for ``str.split`` that tokenizer patterns treat as ordinary characters.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 #: Words kept per worker before the memory of words starts anew.
-MAX_WORDS = 700_000
+MAX_WORDS = 1_500_000
 _LONGEST_KEPT = 40
 
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and the
@@ -24,6 +24,10 @@ _BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SH
 #: White space that a text can't be cut behind: a space after it belongs to one run.
 _RUNS = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
 _ASCII_RUNS = [r for r in _RUNS if r.isascii()]
+#: White space other than the usual spaces and line ends.
+_RARE = [r[0] for r in _RUNS if r[0] not in f" \n{_NOT_SPACE}"]
+#: Stands for a line end right before a word; texts with this character stay whole.
+_LINE_END = _NOT_SPACE[0]
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -87,13 +91,23 @@ class WordEncoder:
             return None
         if not self.lead:
             return text.split()
+        if not any(c in text for c in _RARE):
+            if text == " " or "  " in text or "\n " in text:
+                return None
+            if "\n\n" not in text and " \n" not in text:
+                text = text.replace("\n", f" {_LINE_END}")
+            return text.split(" ")
         runs = _ASCII_RUNS if text.isascii() else _RUNS
         return None if text == " " or any(r in text for r in runs) else text.split(" ")
 
     def _learn(self, words: set[str]) -> None:
         """Adds ``words`` to the known ones; punctuation at a word's end is looked up apart."""
         known, tails, stems, cut = self.known, self.tails, set(), []
-        for w in words:
+        lines = [w for w in words if w.startswith(_LINE_END)]
+        if lines:
+            end = self._ids(["\n"])[0]
+            known.update((w, end + ids) for w, ids in zip(lines, self._ids_of_words([w[1:] for w in lines])))
+        for w in words.difference(lines):
             stem = w.rstrip(string.punctuation)
             if stem and stem != w and stem[-1] < "\u0130" and stem[-1].isalnum():
                 tail = w[len(stem):]
@@ -122,13 +136,16 @@ class WordEncoder:
         for p in parts:
             if p:
                 new.update(p)
-        if len(self.known) + len(new) > MAX_WORDS:
-            self.known.clear()
-        self._learn(new - self.known.keys())
-        first, rest, known = iter(firsts), iter(self._ids(whole) if whole else []), self.known
+        known = self.known
+        unknown = new.difference(known)
+        if len(known) + len(unknown) > MAX_WORDS:
+            known.clear()
+            unknown = new
+        self._learn(unknown)
+        first, rest = iter(firsts), iter(self._ids(whole) if whole else [])
         out = [next(rest) if p is None else next(first) + b"".join(map(known.__getitem__, p))
                for p in parts]
-        for w in new:
+        for w in unknown:
             if len(w) > _LONGEST_KEPT:
                 known.pop(w, None)
         return out
