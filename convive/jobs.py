@@ -381,9 +381,9 @@ def eval_users_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_users_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
-    sample = sampling.sample_users(p.last_out())
-    ranks = _rank_users(p, False).join(sample, "user_id", "left_semi")
-    return evaluation.metrics(ranks)
+    sampled = p.last_out().join(sampling.sample_users(p.last_out()), "user_id", "left_semi")
+    return evaluation.metrics(evaluation.rank_user_targets(
+        sampled, p.curated(), p.t.user_factors(), p.t.item_factors()))
 
 
 def eval_users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
