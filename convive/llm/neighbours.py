@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from convive.session import materialize
 #: dimensions, which is the hardest case.
 TABLES = 12
 PROBES = 12
+#: Vectors whose lengths differ by less than this factor form a band.
+BAND = 1.1
 _ROWS, _QUERIES = 20_000, 2_000  # at most about so many of a bucket in one task
 
 
@@ -55,18 +58,14 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
         yield np.repeat(q_ids, found.sum(axis=1)), ids[best][found], exact[found]
 
 
-def _hashed(vectors: DataFrame, dims: int, longest: float, lifted: bool, probes: int) -> DataFrame:
+def _hashed(vectors: DataFrame, dims: int, probes: int) -> DataFrame:
     """vec_id, vector, table_no and axis, for each bucket of each vector.
 
-    If lengths differ, ``lifted`` rows get one more dimension that makes all
-    equally long, so that the nearest direction is the largest product."""
+    Buckets go by direction alone, so no vector's length moves another's."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
-            if lifted:
-                lift = np.sqrt(np.maximum(0, longest ** 2 - (x ** 2).sum(axis=1)))
-                x = np.hstack([x, (lift if probes == 1 else 0 * lift)[:, None]])
             for table in range(TABLES):
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(np.full(len(x), table, np.int32)),
@@ -115,9 +114,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     Vectors are rotated pseudo-randomly and put into the bucket of the nearest
     signed axis, in several tables; a query looks at its nearest buckets and
-    compares itself exactly with all that they hold.  Queries that find fewer
-    than ``k`` rows so are compared with all.  The index keeps every row and
-    is fitted on none.
+    compares itself exactly with all that they hold.  Long vectors can have
+    large products in far directions, where no query looks; among many of
+    similar length the best are near in direction too.  So every query is also
+    compared with all vectors of each length band that has fewer than ``50 k``.
+    Queries that find fewer than ``k`` rows so are compared with all.  The
+    index keeps every row and is fitted on none.
 
     Returns query_id, rank from 1, vec_id and score, best first, ties by
     smaller vec_id.  Rows without id, without vector, with a zero vector, with
@@ -131,24 +133,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                 .where(F.exists("vector", lambda x: x != 0)))
 
     rows = materialize(usable(vectors).distinct(), "vectors")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    kinds = (rows.groupBy(F.size("vector").alias("dims"))
-             .agg(F.count("*").alias("n"), F.min(length).alias("low"), F.max(length).alias("high"))
+    kinds = (rows.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"))
              .orderBy(F.desc("n"), "dims").first())
-    dims, n, low, high = kinds or (1, 0, 1.0, 1.0)
+    dims, n = kinds or (1, 0)
     rows = rows.where(F.size("vector") == dims)
     asked = materialize(usable(queries).where(F.size("vector") == dims).distinct(), "queries")
-    lifted = low < 0.999 * high
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    banded = rows.withColumn("band", F.coalesce(F.floor(F.log(length) / math.log(BAND)), F.lit(0)))
+    sparse = banded.groupBy("band").count().where(F.col("count") < 50 * k)
+    alone = materialize(banded.join(sparse, "band", "left_semi").drop("band"), "sparse-bands")
+    dense = banded.join(sparse, "band", "left_anti").drop("band")
+    one = [F.lit(0).alias("table_no"), F.lit(0).alias("axis")]
+    whole = lambda some, asking: _best_in_buckets(some.select("*", *one), asking.select("*", *one), dims, k)
     found = materialize(
-        _best_in_buckets(_hashed(rows, dims, high, lifted, 1),
-                         _hashed(asked, dims, high, lifted, PROBES), dims, k)
+        _best_in_buckets(_hashed(dense, dims, 1), _hashed(asked, dims, PROBES), dims, k)
+        .union(whole(alone, asked))
         .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "found-neighbours")
     full = found.groupBy("query_id").count().where(F.col("count") >= min(k, n))
     few = asked.join(full.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti")
     if not few.isEmpty():
-        one = [F.lit(0).alias("table_no"), F.lit(0).alias("axis")]
-        rest = _best_in_buckets(rows.select("*", *one), few.select("*", *one), dims, k)
-        found = found.union(rest).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        found = found.union(whole(rows, few)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -55,6 +55,19 @@ def test_recall_against_brute_force(spark, unit):
     assert [i for i, _ in got[1000]] == [i for i, _ in want[1000]]
 
 
+@pytest.mark.parametrize("longer", [{7: 2}, dict.fromkeys(range(100, 250), 5)])
+def test_recall_with_few_long_vectors(spark, longer):
+    x = np.random.default_rng(6).normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    for i, times in longer.items():
+        x[i] *= times
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    df = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+    got = found(nearest_neighbours(df, df.where("vec_id % 20 = 0"), 20))
+    share = recall(got, brute_force(rows, rows[::20], 20))
+    assert share > 0.95, share
+
+
 def test_few_and_odd_rows(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1.0, 0.0]), (3, [0.5, 0.5])]
