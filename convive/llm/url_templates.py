@@ -46,14 +46,14 @@ def label_pages(pages: DataFrame, most_symbols: float = 0.1) -> DataFrame:
     return counts.select(F.col("doc_id").alias("page_id"), "url", prose.cast("int").alias("good"))
 
 
-def learn_templates(shapes: DataFrame, depth: int = 6, least_pages: int = 20, least_share: float = 0.02,
-                    differs: float = 3.0, weight: float = 10.0) -> DataFrame:
+def learn_templates(shapes: DataFrame, depth: int = 6, least_pages: int = 20, differs: float = 3.0,
+                    weight: float = 10.0) -> DataFrame:
     """The template of each shape and the share of good pages it stands for.
 
     ``shapes`` has host, parts (the path's segments), n and good (pages).  From
-    the root of each host, a segment stays as it is if it holds enough of its
-    parent's pages and its share of good ones differs from its siblings' by
-    ``differs`` standard errors; all others merge into ``*``.  Segments from
+    the root of each host, a segment stays as it is if it holds ``least_pages``
+    and its share of good ones differs from its siblings' by ``differs``
+    standard errors, however large the host; all others merge into ``*``.  Segments from
     ``depth`` on are one.  Returns host, parts, template and purity: the
     template's share of good pages, drawn towards the host's and that towards
     the overall share by ``weight`` pages."""
@@ -69,8 +69,8 @@ def learn_templates(shapes: DataFrame, depth: int = 6, least_pages: int = 20, le
         rate = F.col("all_good") / F.col("all_n")
         gap = F.abs(F.col("own_good") / F.col("own_n") - (F.col("all_good") - F.col("own_good")) / others)
         error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(1e-4)) * (1 / F.col("own_n") + 1 / others))
-        stays = ((F.col("own_n") >= least_pages) & (F.col("own_n") >= least_share * F.col("all_n"))
-                 & (F.col("own_n") < F.col("all_n")) & (gap >= differs * error))
+        stays = ((F.col("own_n") >= least_pages) & (F.col("own_n") < F.col("all_n"))
+                 & (gap >= differs * error))
         named = own.join(parents, ["host", "template"]).select(
             "host", "template", "part", F.when(F.col("part") == "", "").when(stays, F.concat(F.lit("/"), "part"))
             .otherwise("/*").alias("step"))

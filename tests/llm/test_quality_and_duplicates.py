@@ -129,3 +129,13 @@ def test_url_rules_and_templates(spark):
                     1008: ("www.example.com", "/en/1", "www.example.com/en/")}
     assert by[1007].verdict == "block" and by[1008].verdict == "allow"
     assert judge_urls(df.limit(0), rules).count() == 0
+
+
+@pytest.mark.parametrize("rare", [0, 1])
+def test_small_sections_of_a_large_host_are_judged_alone(spark, rare):
+    section = lambda i: "s" + "abcdefghij"[i // 10 % 10] + "abcdefghij"[i % 10]
+    good = lambda i: rare if i % 100 < 10 else 1 - rare
+    rows = [(i, f"http://large.example.org/{section(i)}/{i}", good(i)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "page_id long, url string, good int")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(df, {}).collect()}
+    assert verdicts == {i: "allow" if good(i) else "block" for i in range(5000)}
