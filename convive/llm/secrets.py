@@ -16,10 +16,22 @@ from pyspark.sql import functions as F
 from convive.llm.forest import Forest
 from convive.session import materialize
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@=-]{16,}")
+#: Keys by their form; ``=`` only ends them, as it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@-]{14,}(?:={1,2}(?![A-Za-z0-9+/_.@=-]))?")
+_NAME = (r"(?i)(token|secret|passw(or)?d|passphrase|credentials?|(api|access|auth|private)[_ -]?key)"
+         r"\w{0,60}[\"']?\s*(=>|:=|={1,3}|:)")
+#: Every name below holds one of these, and texts without any are many.
+_HINTS = ("token", "secret", "passw", "passphrase", "credential", "key")
 #: A name that a secret is assigned to, right before it.
-ASSIGNED = (r"(?i)(token|secret|passw(or)?d|passphrase|credentials?|(api|access|auth|private)[_ -]?key)"
-            r"\w*[\"']?\s*(=|:|=>|:=)\s*[\"']?$")
+ASSIGNED = _NAME + r"\s*[\"']?$"
+#: Such a name and its whole value: what its quotes hold, or all up to a space.
+ASSIGNMENT = re.compile(_NAME + r"""(?:\s*"(?P<double>(?:[^"\\\n]|\\.)+)"|\s*'(?P<single>(?:[^'\\\n]|\\.)+)'"""
+                        r"""|[ \t]*["']?(?![{\[(]+(?:["'\s]|$))(?P<bare>[^\s"'=]\S*))""")
+#: Assigned values that only stand for one: empty values, types, variables and calls.
+STAND_IN = (r"(?i)^(none|null|nil|undefined|true|false|str(ing)?|int|bool(ean)?|[*.x_-]+"
+            r"|\$\{?\w+\}?|<[^<>]*>|\{\{.*\}\}|[a-z_][\w.]*[(\[].*)$")
+#: Assigned values that are more than a word or a small number.
+CODED = r"^(?=.*[A-Za-z])(?=.*[^A-Za-z .,'-]).{8,}$|^(?=.*[0-9])\S{16,}$"
 #: Starts of keys whose issuers mark them.
 MARKED = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|sk_live_|xox[abp]-|AIza)"
 #: Forms that are no secret: addresses, host names, plain numbers and words.
@@ -31,10 +43,24 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of each run that is long enough and holds a digit."""
-    for m in CANDIDATE.finditer(text):
-        if any(c in "0123456789" for c in m[0]):
-            yield m.span()
+    """(start, end) of each value assigned to a secret's name, whatever it
+    holds, and elsewhere of each run that is long enough and holds a digit."""
+
+    def runs(start: int, end: int) -> Iterator[tuple[int, int]]:
+        for m in CANDIDATE.finditer(text, start, end):
+            if len(m[0]) >= 16 and any(c in "0123456789" for c in m[0]):
+                yield m.span()
+
+    at, folded = 0, text.casefold()
+    for m in ASSIGNMENT.finditer(text) if any(h in folded for h in _HINTS) else ():
+        start, end = m.span(m.lastgroup)
+        if m.lastgroup == "bare":
+            end = start + len(text[start:end].rstrip(",;.)]}\"'"))
+        if start < end:
+            yield from runs(at, m.start())
+            yield start, end
+            at = end
+    yield from runs(at, len(text))
 
 
 def _context(text: str, start: int, end: int) -> tuple[str, str, str]:
@@ -62,12 +88,15 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 def label_by_form(findings: DataFrame) -> DataFrame:
     """Findings whose form tells what they are, with ``secret`` 1 or 0.
 
-    Assigned values and marked keys are secrets; addresses, host names and
-    plain numbers or words that are not assigned are none.  Others stay out:
-    the forest judges them by what it learned."""
-    secret = F.col("before").rlike(ASSIGNED) | F.col("value").rlike(MARKED)
-    return (findings.withColumn("secret", F.when(secret, 1).when(F.col("value").rlike(HARMLESS), 0))
-            .where("secret is not null"))
+    Marked keys are secrets, and so are assigned values that are quoted or more
+    than a word; values that stand for another are none, nor are addresses,
+    host names and plain numbers or words that are not assigned.  Others stay
+    out: the forest judges them by what it learned."""
+    value, assigned = F.col("value"), F.col("before").rlike(ASSIGNED)
+    quoted = F.col("before").rlike("[\"']$") & (F.length("value") >= 8)
+    secret = (F.when(value.rlike(MARKED), 1).when(assigned & value.rlike(STAND_IN), 0)
+              .when(assigned & (quoted | value.rlike(CODED)), 1).when(~assigned & value.rlike(HARMLESS), 0))
+    return findings.withColumn("secret", secret).where("secret is not null")
 
 
 def _words(text: str) -> list[str]:

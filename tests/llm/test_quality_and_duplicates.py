@@ -109,6 +109,26 @@ def test_secrets_are_found_and_hidden(spark):
     assert scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_assigned_secrets_of_any_form_are_hidden(spark):
+    r = random.Random(3)
+    key = lambda n: "".join(r.choices("0123456789abcdef", k=n))
+    forms = [  # made-up passwords and keys
+        ('password = "', lambda: f"Tr0ub{key(3)}&3x!", '"'), ("passwd: ", lambda: f"hunter{key(2)}hunter2", ""),
+        ('secret: "', lambda: "correct" + "".join(r.choices(WORDS, k=4)), '"'), ("API_KEY=", lambda: key(40), ""),
+        ("passphrase: '", lambda: prose(r, 5), "'")]
+    rows, hidden = [], {}
+    for i in range(400):
+        start, end = prose(r, 20), f" call {r.randrange(10 ** 16, 10 ** 17)} {prose(r, 20)}"
+        if i % 4:
+            rows.append((i, f"{start} password = None {end}" if i % 4 == 1 else start + end, "s"))
+            hidden[i] = rows[-1][1]
+        else:
+            name, value, close = forms[i // 4 % 5]
+            rows.append((i, f"{start} {name}{value()}{close}{end}", "s"))
+            hidden[i] = f"{start} {name}{REDACTED}{close}{end}"
+    assert {r.doc_id: r.text for r in redact_secrets(frame(spark, rows)).collect()} == hidden
+
+
 def test_url_rules_and_templates(spark):
     rows = [(i, f"https://Shop.example.ORG/{'tags' if i % 3 else 'item'}/{i}?q=1", int(i % 3 == 0)) for i in range(300)]
     rows += [(1000, "http://a.b.com/x", 0), (1001, "http://com/", 0), (1002, "http://com", 1), (1003, None, None),
