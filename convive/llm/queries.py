@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convive.llm import (mixing, near_duplicates, neighbours, packing, quality_rules, secrets, sharding,
-                         site_quality, token_files, url_templates)
+from convive.llm import (divergence, languages, mixing, near_duplicates, neighbours, packing, quality_rules,
+                         secrets, sharding, site_quality, token_files, url_templates)
 from convive.llm.tokens import tokenizer_file
 from convive.session import scratch_path
 
@@ -79,3 +79,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that never saw a quarter of them."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = languages.learn_languages(docs.where(~held_out))
+    return (languages.label_languages(docs, model, with_spans=False)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each language's sources differ, and the terms typical of each."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
