@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +63,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+#: Tables written since the innermost open ``scratch_tables`` began.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes, at the end, the tables that ``materialize`` wrote within.
+
+    What is read later has to be written within as ``lasting``."""
+    made: list[str] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df, name: str, lasting: bool = False):
     """Write ``df`` as a Parquet table in a new folder under the checkpoint
     root and read it back: the lineage is cut, the data survives executor
     loss, and later reads get column pruning and filter pushdown."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    made = _scratch.get()
+    if made is not None and not lasting:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
