@@ -38,46 +38,60 @@ def _precision(bad: np.ndarray) -> float:
     return (bad.sum() + 1) / (bad.size + 2)
 
 
+def _grow(x: np.ndarray, bad: np.ndarray, inside: np.ndarray, cuts: list[np.ndarray], most_tests: int,
+          least_covered: int) -> list[tuple[int, str, float]]:
+    """Thresholds, one after another, that part the bad rows ``inside`` from the others best."""
+    tests: list[tuple[int, str, float]] = []
+    rows = inside
+    while len(tests) < most_tests and bad[inside].sum() >= least_covered and not bad[inside].all():
+        before = np.log2(_precision(bad[inside]))
+        best = (1e-9, None)
+        for i, bounds in enumerate(cuts):
+            value = x[inside, i]
+            order = np.argsort(value, kind="stable")
+            wrong = np.concatenate([[0], np.cumsum(bad[inside][order])])
+            at = np.searchsorted(value[order], bounds, side="right")
+            for sign, hits, n in (("<=", wrong[at], at),
+                                  (">", wrong[-1] - wrong[at], value.size - at)):
+                gain = hits * (np.log2((hits + 1) / (n + 2)) - before)
+                if gain.size and gain.max() > best[0]:
+                    best = (gain.max(), (i, sign, float(bounds[gain.argmax()])))
+        if best[1] is None:
+            break
+        tests.append(best[1])
+        inside = rows & _holds(x, tests)
+    return tests
+
+
 def learn_rules(x: np.ndarray, bad: np.ndarray, names: list[str], most_rules: int = 12,
                 most_tests: int = 3, least_precision: float = 0.95,
-                least_covered: int = 10) -> list[Rule]:
+                least_covered: int = 10, folds: int = 5) -> list[Rule]:
     """Sequential covering: grows a conjunction of thresholds by information
-    gain on two thirds of the rows, prunes it on the others, takes the rows it
-    covers away and goes on while rules are right in ``least_precision`` of all
-    cases (smoothed)."""
+    gain, prunes it, takes the rows it covers away and goes on while rules are
+    right in ``least_precision`` of all cases (smoothed).
+
+    How many tests a rule keeps, and how right it is, is told by rules grown
+    without a fold of the rows and tried on that fold; all folds count together,
+    so few labelled rows are enough."""
     rules: list[Rule] = []
-    held_out = np.arange(len(x)) % 3 == 2
+    fold = np.arange(len(x)) % folds
     cuts = [np.unique(np.quantile(x[:, i], np.linspace(0, 1, 65)[1:-1])) if len(x) else []
             for i in range(len(names))]
     alive = np.ones(len(x), bool)
     while len(rules) < most_rules:
-        grow, prune = alive & ~held_out, alive & held_out
-        tests: list[tuple[int, str, float]] = []
-        inside = grow.copy()
-        while len(tests) < most_tests and bad[inside].sum() >= least_covered and not bad[inside].all():
-            before = np.log2(_precision(bad[inside]))
-            best = (1e-9, None)
-            for i, bounds in enumerate(cuts):
-                value, order = x[inside, i], None
-                order = np.argsort(value, kind="stable")
-                wrong = np.concatenate([[0], np.cumsum(bad[inside][order])])
-                at = np.searchsorted(value[order], bounds, side="right")
-                for sign, hits, n in (("<=", wrong[at], at),
-                                      (">", wrong[-1] - wrong[at], value.size - at)):
-                    gain = hits * (np.log2((hits + 1) / (n + 2)) - before)
-                    if gain.size and gain.max() > best[0]:
-                        best = (gain.max(), (i, sign, float(bounds[gain.argmax()])))
-            if best[1] is None:
-                break
-            tests.append(best[1])
-            inside = grow & _holds(x, tests)
-        # The shortest beginning that does as well on rows not used for growing.
-        scores = [_precision(bad[prune & _holds(x, tests[:k])]) for k in range(1, len(tests) + 1)]
-        if not scores:
+        tests = _grow(x, bad, alive, cuts, most_tests, least_covered)
+        if not tests:
             break
-        tests = tests[:int(np.argmax(np.array(scores) >= max(scores) - 0.005)) + 1]
+        tried = np.zeros((len(tests), len(x)), bool)
+        for f in range(folds):
+            own = _grow(x, bad, alive & (fold != f), cuts, most_tests, least_covered * (folds - 1) // folds)
+            for k in range(len(tests)):
+                tried[k] |= alive & (fold == f) & _holds(x, own[:k + 1]) & bool(own)
+        # The shortest beginning that does as well on rows not used for growing.
+        scores = np.array([_precision(bad[rows]) for rows in tried])
+        tests = tests[:int(np.argmax(scores >= scores.max() - 0.005)) + 1]
         covered = alive & _holds(x, tests)
-        if covered.sum() < least_covered or min(_precision(bad[covered]), max(scores)) < least_precision:
+        if covered.sum() < least_covered or min(_precision(bad[covered]), scores.max()) < least_precision:
             break
         rules.append(Rule(tuple((names[i], s, b) for i, s, b in tests),
                           float(_precision(bad[covered])), int(covered.sum())))
