@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +16,20 @@ from convive.operators.components import connected_components
 from convive.session import materialize
 
 COORDINATES = 64
-#: Two sets with a similarity of 0.75 agree in fewer coordinates in 3 of a million cases.
-LEAST_MATCHES = 32
 _BLOCK = 1000
 
 
+def least_matches(percent: int, missed: float = 4e-6) -> int:
+    """In how many coordinates two sets with a similarity of ``percent`` agree at
+    least, but for a share ``missed`` of such pairs."""
+    p, below = percent / 100, 0.0
+    for m in range(COORDINATES):
+        below += math.comb(COORDINATES, m) * p ** m * (1 - p) ** (COORDINATES - m)
+        if below > missed:
+            return max(1, m)
+    return COORDINATES
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
     """Per row of ``docs``: doc_id, text_key, n_shingles, set_id and the signature."""
 
@@ -40,11 +50,11 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, text_key long, n_shingles long, set_id binary, signature array<int>")
 
 
-def _posts(classes: DataFrame) -> DataFrame:
+def _posts(classes: DataFrame, least: int) -> DataFrame:
     """The coordinate-value pairs under which each set is posted.
 
-    Two sets that agree in LEAST_MATCHES coordinates share one of the
-    ``COORDINATES - LEAST_MATCHES + 1`` rarest of each, so the others, common
+    Two sets that agree in ``least`` coordinates share one of the
+    ``COORDINATES - least + 1`` rarest of each, so the others, common
     passages above all, need no posting.  Values held by one set alone are the
     rarest and lead nowhere."""
     tokens = classes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
@@ -55,7 +65,7 @@ def _posts(classes: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(own.orderBy("n", "token")))
             .withColumn("common", F.count("*").over(own))
             .withColumn("weight", F.sum("n").over(own))
-            .where(F.col("place") <= F.col("common") - LEAST_MATCHES + 1)
+            .where(F.col("place") <= F.col("common") - least + 1)
             .withColumn("posted", F.sum(F.expr("shiftleft(1L, coordinate)")).over(own))
             .select("token", "coordinate", "node", "weight", "posted"))
 
@@ -84,6 +94,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, posts: DataFrame, words: int
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that match in enough coordinates and in their full sets."""
+    least = least_matches(percent)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +102,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             for _, _, signs, shingles, other_signs, other in zip(*batch.columns):
                 same = (np.frombuffer(signs.as_py(), np.uint32)
                         == np.frombuffer(other_signs.as_py(), np.uint32)).sum()
-                keep.append(same >= LEAST_MATCHES and similar(
+                keep.append(same >= least and similar(
                     np.frombuffer(shingles.as_py(), np.uint64),
                     np.frombuffer(other.as_py(), np.uint64), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -118,7 +129,7 @@ def links_in_cell(nodes: np.ndarray, groups: np.ndarray, posted: np.ndarray, sig
         if k < coordinate:
             bit = (posted >> k & 1).astype(bool)
             skip |= same & bit[left][:, None] & bit[right][None]
-    open_ = (matches >= LEAST_MATCHES) & ~skip
+    open_ = (matches >= least_matches(percent)) & ~skip
     size = np.array([s.size for s in sets])
     groups, links = groups.copy(), []
     for i in np.flatnonzero(open_.any(axis=1)):
@@ -182,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     typical member, which joins most groups of copies with one comparison a
     member, then in blocks for what is left.  Links are confirmed on the full
     sets, so none is wrong; a link is missed if the signatures of two similar
-    sets agree in under half of their coordinates (see LEAST_MATCHES).
+    sets agree in too few of their coordinates, which :func:`least_matches` bounds.
 
     ``docs`` has doc_id and text; other columns are ignored.  Returns one row
     per row of ``docs``: doc_id, text_key, n_shingles, component_id (the smallest doc_id
@@ -196,7 +207,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least_doc"),
              F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
-    posts = materialize(_posts(classes), "shingle-posts")
+    posts = materialize(_posts(classes, least_matches(percent)), "shingle-posts")
     sets = materialize(_full_sets(docs, classes, posts, words), "full-sets")
     centres = materialize(
         posts.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("top"))
@@ -222,7 +233,7 @@ def distinct_documents(docs: DataFrame, **settings) -> DataFrame:
     """One row of ``docs`` from each group of :func:`near_duplicates`."""
     kept = near_duplicates(docs, **settings).where("kept").select(
         F.col("doc_id").alias("kept_doc"), F.col("text_key").alias("kept_text"))
-    own = docs.withColumn("own_text_key", F.xxhash64("text"))
-    return (own.join(kept, own["doc_id"].eqNullSafe(F.col("kept_doc"))
-                     & (own["own_text_key"] == F.col("kept_text")), "left_semi")
-            .dropDuplicates(["doc_id", "own_text_key"]).drop("own_text_key"))
+    key = "text_key" + "_" * max(map(len, docs.columns))  # no column of ``docs``
+    own = docs.withColumn(key, F.xxhash64("text"))
+    return (own.join(kept, own["doc_id"].eqNullSafe(F.col("kept_doc")) & (own[key] == F.col("kept_text")),
+                     "left_semi").dropDuplicates(["doc_id", key]).drop(key))

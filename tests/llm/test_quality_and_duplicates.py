@@ -40,22 +40,23 @@ def copies(r):
     return [(i, t, "s") for i, t in enumerate(texts)]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [75, 50])
+def test_near_duplicates_equal_brute_force(spark, percent):
     rows = copies(random.Random(4))
     sets = {i: set(shingle_set(t).tolist()) for i, t, _ in rows}
     least = {i: i for i in sets}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a]
-             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     while any(least[a] != least[b] for a, b in links):
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
     docs = frame(spark, rows)
-    found = {r.doc_id: r for r in near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in near_duplicates(docs, percent=percent).collect()}
     assert {i: r.component_id for i, r in found.items()} == least
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
     assert all(r.kept == (i == least[i]) for i, r in found.items())
     odd = docs.union(docs.where("doc_id < 3")).union(frame(spark, [(None, "no id", "s")]))
-    left = distinct_documents(odd)
+    left = distinct_documents(odd, percent=percent)
     assert left.columns == docs.columns
     assert collections.Counter(r.doc_id for r in left.collect()) == collections.Counter([*set(least.values()), None])
     assert near_duplicates(docs.limit(0)).count() == 0
@@ -77,6 +78,29 @@ def test_quality_on_held_out_labels(spark, tables):
         assert n[0, False] >= 0.8 * (n[0, True] + n[0, False])
 
 
+def test_few_labels_teach_rules(spark, sf001):
+    docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
+    judged = judge_quality(docs, labels).where("not base_failed").join(labels, "doc_id").collect()
+    n = collections.Counter((r.quality, r.kept) for r in judged)
+    assert n[0, True] + n[0, False] < 50
+    assert n[0, False] >= 0.8 * (n[0, True] + n[0, False]) and n[1, True] >= 0.97 * (n[1, True] + n[1, False])
+
+
+def test_counts_equal_their_definitions(spark):
+    rows = copies(random.Random(3)) + [(901, "a b c\na b c\n \n\n# <x> a\x1cb\x0bc d é", "s"), (902, "a a a a a", "s")]
+    for r in judge_quality(frame(spark, rows), spark.createDataFrame([], "doc_id long, quality int")).collect():
+        text = rows[[x[0] for x in rows].index(r.doc_id)][1] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = collections.Counter(windows)
+        inside = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(inside))
+        assert r.base_failed == (len(words) < 50 or 100 * len(inside) > 50 * len(words))
+
+
 def test_quality_of_odd_rows(spark, tables):
     docs = frame(spark, copies(random.Random(1)) + [(None, "a b c", None), (3, None, None)])
     none = tables["labels"].limit(0)
