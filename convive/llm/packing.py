@@ -7,10 +7,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convive.llm.ranks import with_rank
 from convive.llm.tokens import encoder, slices
 from convive.session import materialize
 
@@ -74,14 +73,16 @@ def best_fit(counts: dict[int, int], tokens: int, documents: int | None = None,
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, tokens: int = 1024,
                  with_ids: bool = True) -> DataFrame:
     """The ids of each document and ``end_id``, cut into pieces of ``tokens``
-    ids only if there are more; the first piece takes what is left over."""
+    ids only if there are more; the first piece takes what is left over.
+    ``nth`` numbers the pieces of one length within a task, from 0."""
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-              ("length", pa.int64()), ("ids_crc32", pa.int64())]
+              ("length", pa.int64()), ("ids_crc32", pa.int64()), ("nth", pa.int64())]
     if with_ids:
         fields.append(("ids", pa.binary()))
     end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = [0] * (tokens + 1)  # pieces of each length so far
         for batch in batches:
             pairs = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             for some in slices(pairs, lambda p: len(p[1]), 1 << 20):
@@ -93,12 +94,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, tokens: int =
                     for i, b in enumerate(ends):
                         a = ends[i - 1] if i else 0
                         x = ids[4 * a:4 * b]
-                        rows.append((doc_id, i, a, b - a, zlib.crc32(x), x))
+                        rows.append((doc_id, i, a, b - a, zlib.crc32(x), met[b - a], x))
+                        met[b - a] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)],
                     schema=pa.schema(fields))
 
-    names = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    names = "doc_id long, piece int, start long, length long, ids_crc32 long, nth long"
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(cut, names + ", ids binary" * with_ids))
 
@@ -111,14 +113,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, tokens: int
     it), length, ids_crc32, ids if asked for (little-endian unsigned 32-bit
     integers), sequence_id and offset (its place there, without gaps).  Every
     row of ``docs`` is packed, also rows that repeat a doc_id.
+
+    Ids are written once.  Pieces of one length are numbered through from the
+    counts of each task, a small table beside the pieces.
     """
-    pieces = materialize(token_pieces(docs, tokenizer, end_id, tokens, with_ids), "pieces")
+    pieces = materialize(token_pieces(docs, tokenizer, end_id, tokens, with_ids)
+                         .withColumn("part", F.spark_partition_id()), "pieces")
+    parts = materialize(pieces.groupBy("part", "length").agg(F.count("*").alias("n")), "piece-counts")
     # At most one row per length up to `tokens`.
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = docs.sparkSession.createDataFrame(
         best_fit(counts, tokens, **limits), "run_length long, first long, pieces long, "
         "sequence long, each long, run_offset long")
-    numbered = with_rank(pieces, ["doc_id", "piece", "ids_crc32"], "length", "piece-order")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
     at = F.col("rank") - F.col("first")
     # The runs depend on the number of different lengths alone.
     return (numbered.join(F.broadcast(runs), (F.col("length") == F.col("run_length"))

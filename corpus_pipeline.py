@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from convive.llm import mixing, near_duplicates, packing, quality_rules, secrets
 from convive.llm.queries import read
 from convive.llm.tokens import tokenizer_file
-from convive.session import materialize
+from convive.session import materialize, scratch_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +49,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
+    """All stages over the table ``documents``.  Each stage's scratch tables are
+    deleted once its result is written."""
     docs = read(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with scratch_tables(spark):
+            docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"), lasting=True)
     return docs
