@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from convive.plans import business, evaluation, model, prepare, serving, training, curation, quality, sampling, social, splits, staging, vocabulary
+from convive.plans import (business, curation, evaluation, future, history, model, newcomers, prepare,
+                           quality, rings, sampling, serving, social, splits, staging, training, vocabulary)
 from convive.session import checkpoint_root, materialize, scratch_path
 from convive.sources import Tables
 
@@ -119,6 +120,10 @@ def coordinated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coordinated_texts(Prepared(spark, data_dir).staged())
 
 
+def spam_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rings.spam_rings(Prepared(spark, data_dir).staged())
+
+
 def curated_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Prepared(spark, data_dir).curated()
 
@@ -127,6 +132,11 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.user_features(Prepared(spark, data_dir).curated())
 
 
+def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return history.interaction_features(p.curated(), p.edges())
+
+
 def user_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.user_items(Prepared(spark, data_dir).curated())
 
@@ -317,6 +327,11 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         model.recommend_implicit_groups(_group_emb(p), items), items, p.t.businesses())
 
 
+def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return model.similar_businesses(t.item_factors(), t.businesses())
+
+
 def score_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
     return model.score_interactions(p.curated(), p.t.user_factors(), p.t.item_factors())
@@ -396,12 +411,10 @@ def eval_popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.eval_popularity_baseline(p.split(), p.capped(), p.popularity(), p.vocab())
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir)
-    emb = _group_emb(p)
+def all_protocols(p: Prepared) -> DataFrame:
     return evaluation.evaluation_report({
         "groups_temporal": evaluation.metrics(
-            evaluation.rank_group_targets(p.split(), emb, p.t.item_factors())),
+            evaluation.rank_group_targets(p.split(), _group_emb(p), p.t.item_factors())),
         "users_last": evaluation.metrics(_rank_users(p, False)),
         "users_guarded": evaluation.metrics(_rank_users(p, True)),
         "popularity": evaluation.eval_popularity_baseline(p.split(), p.capped(), p.popularity(),
@@ -409,6 +422,20 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return all_protocols(Prepared(spark, data_dir))
+
+
+def eval_future_visits(spark: SparkSession, data_dir: str, cfg: training.TrainConfig | None = None) -> DataFrame:
+    """How well a model trained on the past alone foresees later visits, beside popularity."""
+    p = Prepared(spark, data_dir)
+    past = future.Past(p.curated(), p.groups(), p.group_edges(), p.capped(), p.split())
+    trainer = training.Trainer(spark, scratch_path(spark, "past-model"), cfg)
+    factors = training.factors_from_state(trainer.fit(**prepare.training_inputs(
+        past.curated, past.edges, past.members, past.vocabulary)))
+    return future.eval_future_visits(past, factors)
+
+
 # ------------------------------------------------------------ training jobs
 
 def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,15 +446,7 @@ def training_inputs(p: Prepared) -> dict:
     train = p.split().where(F.col("split") == "train").select("group_id", "business_id")
     gv = train.join(p.group_edges().select("group_id", "business_id", "edge_weight"),
                     ["group_id", "business_id"])
-    return dict(
-        factors0=training.init_factors(p.vocab()),
-        uv_edges=p.curated().select("review_id", "user_id", "business_id", "edge_weight"),
-        gv_edges=gv,
-        members=p.capped(),
-        popularity=p.popularity(),
-        group_prob=p.group_prob(),
-        items_idx=p.vocab().where(F.col("kind") == "business").select("id", "idx"),
-    )
+    return prepare.training_inputs(p.curated(), gv, p.capped(), p.vocab())
 
 
 def train(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -482,6 +501,11 @@ def adam_step(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("gamma").cast("float").alias("gamma"), "max_change"))
 
 
+def fit_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Prepared(spark, data_dir)
+    return newcomers.fit_new_users(p.curated(), p.t.user_factors(), p.t.item_factors(), p.popularity())
+
+
 def merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage deliveries before 2024-01-01 UTC, merge the rest in place into
     the kept-version table (a new folder under the checkpoint root), and

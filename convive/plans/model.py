@@ -10,6 +10,7 @@ from convive.functions import dot, vec_to_double
 from convive.operators.checks import assert_unique
 from convive.operators.pooling import pool_members
 from convive.operators.scoring import merge_top_n, top_n_blocked
+from convive.operators.similar import most_similar
 from convive.plans.social import PREP_SQL_PREFIX
 
 TOP_N = 10
@@ -108,6 +109,16 @@ def score_group_edges(group_edges: DataFrame, group_emb: DataFrame,
             .select("group_id", "business_id", dot("_g", "_v").alias("score")))
 
 
+def similar_businesses(item_factors: DataFrame, businesses: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` businesses most alike to each one by the model, with name and city."""
+    assert_unique(item_factors, ["business_id"], "item_factors")
+    near = most_similar(item_factors.select(F.col("business_id").alias("id"), "vec"), n)
+    about = businesses.select(F.col("business_id").alias("similar_id"), "name", "city")
+    return near.join(about, "similar_id", "left").select(
+        F.col("id").alias("business_id"), "rank", "similar_id", "similarity",
+        F.coalesce("name", F.lit("Unknown")).alias("name"), "city")
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 def _dot_sql(a: str, b: str) -> str:
@@ -178,3 +189,16 @@ SELECT pop.population, coalesce(n_lists, 0) AS n_lists, coalesce(n_b, 0) AS n_bu
        coalesce(n_c, 0) AS n_cities,
        CASE WHEN nc > 0 THEN coalesce(n_c, 0) / nc ELSE 0e0 END AS city_coverage
 FROM (VALUES ('users'), ('groups')) pop(population) LEFT JOIN per USING (population), tot"""
+
+SIMILAR_BUSINESSES_SQL = """
+WITH v AS (SELECT business_id, vec::DOUBLE[] AS vec, sqrt(list_dot_product(vec::DOUBLE[], vec::DOUBLE[])) AS len
+           FROM item_factors),
+near AS (
+  SELECT a.business_id, b.business_id AS similar_id,
+         round(CASE WHEN a.len * b.len = 0 THEN 0e0
+                    ELSE list_dot_product(a.vec, b.vec) / (a.len * b.len) END, 6) AS similarity
+  FROM v a JOIN v b ON a.business_id <> b.business_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, similar_id) AS rank
+           FROM near)
+SELECT r.business_id, r.rank, r.similar_id, r.similarity, coalesce(b.name, 'Unknown') AS name, b.city
+FROM ranked r LEFT JOIN businesses b ON b.business_id = r.similar_id WHERE r.rank <= 10"""
