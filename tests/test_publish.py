@@ -4,10 +4,11 @@ metrics runs accumulate with their run times."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from convive import jobs, publish
-from convive.sources.sinks import read_current
+from convive.sources.sinks import publish_release, read_current, read_release, release_tables
 
 
 def _same(a, b):
@@ -66,3 +67,37 @@ def test_evaluation_appends_runs(spark, odd, tmp_path):
     assert [r["count"] for r in per_run] == [report.count()]
     latest = written.where(F.col("run_at") == written.agg(F.max("run_at")).first()[0])
     _same(latest.select("protocol", "metric", "value"), report)
+
+
+def test_a_release_switches_all_tables_or_none(spark, tmp_path):
+    path = str(tmp_path / "tables")
+    table = lambda i: spark.range(3).withColumn("run", F.lit(i))
+    runs = lambda name, release=None: sorted(r.run for r in read_release(spark, path, name, release).collect())
+    with pytest.raises(FileNotFoundError):
+        read_release(spark, path, "a")
+    first = publish_release({"a": table(1), "b": table(1), "log": table(1)}, path, appended=("log",))
+    # The second table fails after the first was written.
+    broken = table(2).withColumn("run", F.raise_error(F.lit("made up for the test")).cast("int"))
+    with pytest.raises(Exception, match="made up for the test"):
+        publish_release({"a": table(2), "b": broken, "log": table(2)}, path, appended=("log",))
+    assert [runs(t) for t in ("a", "b", "log")] == [[1] * 3] * 3
+    publish_release({"a": table(3), "b": table(3), "log": table(3)}, path, appended=("log",))
+    assert [runs(t) for t in ("a", "b", "log")] == [[3] * 3, [3] * 3, [1] * 3 + [3] * 3]
+    assert [runs(t, first) for t in ("a", "b", "log")] == [[1] * 3] * 3
+    assert release_tables(spark, path) == ["a", "b", "log"]
+
+
+def test_all_jobs_are_published_together(spark, odd, tmp_path):
+    out = str(tmp_path / "tables")
+    publish.publish_all(spark, odd, out)
+    described = {}
+    for r in publish.describe_release(spark, out).collect():
+        described.setdefault(r.table_name, {})[r.column_name] = (r.data_type, r.n_rows, r.n_nulls)
+    assert len(described) == 15
+    for name in ("stage_reviews", "quarantine_reviews", "social_edges", "serve_requests", "business_features"):
+        job = getattr(jobs, name)(spark, odd)
+        _same(read_release(spark, out, name), job)
+        rows = job.collect()
+        assert described[name] == {c: (t, len(rows), sum(r[c] is None for r in rows)) for c, t in job.dtypes}
+    for name in publish.RUN_TABLES:
+        assert described[name]["run_ts"][0] == "timestamp" and described[name]["run_ts"][2] == 0
