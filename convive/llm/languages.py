@@ -208,10 +208,12 @@ def learn_languages(docs: DataFrame, lang: str = "lang", most_texts: int = 6000,
     turn = Window.partitionBy("lang").orderBy("draw", "doc_id")
     known = docs.where(F.col(lang).isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "doc_id", F.col(lang).alias("lang"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-    # Draws beyond twice the wanted texts of a language can't come first; without them the
-    # window orders few rows of any language, however large the table is.
-    few = F.col("draw") / 2.0 ** 64 + 0.5 <= (2 * most_texts + 100) / F.col("count")
-    chosen = (known.join(known.groupBy("lang").count(), "lang").where(few)
+    # Draws beyond twice the wanted texts of a language can't come first.  Dropping them
+    # before rows meet by language leaves few rows of any, however large the table is.
+    # Languages beyond the 1,000 largest are kept whole.
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000)
+    few = F.col("draw") / 2.0 ** 64 + 0.5 <= (2 * most_texts + 100) / F.coalesce("count", F.lit(1))
+    chosen = (known.join(F.broadcast(sizes), "lang", "left").where(few)
               .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= most_texts)
               .orderBy("turn", "draw", "doc_id").limit(most_texts).select("doc_id").distinct())
 
