@@ -1,5 +1,6 @@
 """Corpus jobs of ``(spark, data_folder)`` over the tables documents, labels,
-pages and embeddings (``<data_folder>/<table>.parquet``)."""
+pages, embeddings, scan_findings and finding_verdicts
+(``<data_folder>/<table>.parquet``)."""
 
 from __future__ import annotations
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convive.llm import (divergence, languages, mixing, near_duplicates, neighbours, packing, quality_rules,
-                         secrets, sharding, site_quality, token_files, url_templates)
+                         secrets, sharding, site_quality, token_files, url_templates, verdicts)
 from convive.llm.tokens import tokenizer_file
-from convive.session import scratch_path
+from convive.session import materialize, scratch_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,9 +60,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
 
 
+def labelled_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes what people said about findings of a secret scan as labels, parted
+    for training and for measuring a filter of false alarms."""
+    return materialize(verdicts.label_findings(
+        read(spark, data_dir, "scan_findings"), read(spark, data_dir, "finding_verdicts")), "labelled-findings")
+
+
+def known_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled findings that secret scans learn from."""
+    return verdicts.as_examples(labelled_findings(spark, data_dir).where("part = 'train'"))
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold secrets."""
-    return secrets.scan_secrets(read(spark, data_dir, "documents"))
+    return secrets.scan_secrets(read(spark, data_dir, "documents"), known_secrets(spark, data_dir))
 
 
 #: Which hosts and paths to take or leave, whatever their pages hold.

@@ -17,13 +17,14 @@ from convive.llm.forest import Forest
 from convive.session import materialize
 
 #: Keys by their form; ``=`` only ends them, as it parts a name from its value.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@-]{14,}(?:={1,2}(?![A-Za-z0-9+/_.@=-]))?")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@-]{12,}(?:={1,2}(?![A-Za-z0-9+/_.@=-]))?")
 _NAME = (r"(?i)(token|secret|passw(or)?d|passphrase|credentials?|(api|access|auth|private)[_ -]?key)"
          r"\w{0,60}[\"']?\s*(=>|:=|={1,3}|:)")
 #: Every name below holds one of these, and texts without any are many.
 _HINTS = ("token", "secret", "passw", "passphrase", "credential", "key")
 #: A name that a secret is assigned to, right before it.
 ASSIGNED = _NAME + r"\s*[\"']?$"
+_FOLLOWS = re.compile(ASSIGNED)
 #: Such a name and its whole value: what its quotes hold, or all up to a space.
 ASSIGNMENT = re.compile(_NAME + r"""(?:\s*"(?P<double>(?:[^"\\\n]|\\.)+)"|\s*'(?P<single>(?:[^'\\\n]|\\.)+)'"""
                         r"""|[ \t]*["']?(?![{\[(]+(?:["'\s]|$))(?P<bare>[^\s"'=]\S*))""")
@@ -36,6 +37,7 @@ CODED = r"^(?=.*[A-Za-z])(?=.*[^A-Za-z .,'-]).{8,}$|^(?=.*[0-9])\S{16,}$"
 MARKED = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|sk_live_|xox[abp]-|AIza)"
 #: Forms that are no secret: addresses, host names, plain numbers and words.
 HARMLESS = r"@|^[0-9.+/_=-]+$|^[A-Za-z.+/_=-]+$|\.(com|net|org|html?|png|jpe?g)\b"
+_ADDRESS = re.compile(r"[^@]+@[^@]+\.[A-Za-z]{2,}$")
 REDACTED = "[secret]"
 _CONTEXT = 80
 _FINDING = "doc_id long, start long, length long, value string, before string, after string, path string"
@@ -44,11 +46,13 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of each value assigned to a secret's name, whatever it
-    holds, and elsewhere of each run that is long enough and holds a digit."""
+    holds, and elsewhere of each run with a digit that has 16 characters, or
+    12 with both small and capital letters."""
 
     def runs(start: int, end: int) -> Iterator[tuple[int, int]]:
         for m in CANDIDATE.finditer(text, start, end):
-            if len(m[0]) >= 16 and any(c in "0123456789" for c in m[0]):
+            if any(c in "0123456789" for c in m[0]) and (
+                    len(m[0]) >= 16 or m[0].lower() != m[0] != m[0].upper()):
                 yield m.span()
 
     at, folded = 0, text.casefold()
@@ -104,7 +108,12 @@ def _words(text: str) -> list[str]:
 
 
 def _near(before: str, after: str) -> list[str]:
-    return [f"<{w}" for w in _words(before)[-3:]] + [f">{w}" for w in _words(after)[:2]]
+    """The word right before a candidate, and the pairs of words around it.
+
+    One stray word further out tells little about it."""
+    sides = ("<", _words(before)[-12:]), (">", _words(after)[:4])
+    return [f"<{w}" for w in sides[0][1][-1:]] + [
+        f"{side}{a} {b}" for side, words in sides for a, b in zip(words, words[1:])]
 
 
 def _pairs(value: str) -> list[str]:
@@ -117,8 +126,9 @@ class Scanner:
     """Tells secrets from other candidates.
 
     Sees a candidate's length, how usual its character transitions are in
-    ordinary words, how much of it dictionary words cover, and how often its
-    path and its neighbouring words stood with secrets."""
+    ordinary words, how much of it dictionary words cover, how often its path
+    and its neighbouring words stood with secrets, and whether a secret's name
+    stands right before it."""
 
     dictionary: frozenset[str]
     usual: dict[str, float]
@@ -135,30 +145,54 @@ class Scanner:
         near = sum(self.odds.get(w, 0.0) for w in _near(before, after))
         return [len(value), sum(self.usual.get(p, least) for p in pairs) / max(1, len(pairs)),
                 covered / len(value), sum(self.odds.get(f"/{w}", 0.0) for w in _words(path or "")), near,
-                sum(c.isdigit() for c in value) / len(value)]
+                sum(c.isdigit() for c in value) / len(value), float(bool(_FOLLOWS.search(before)))]
 
     def probability(self, found: list[tuple[str, str, str, str | None]]) -> np.ndarray:
         if not found or self.forest is None:
             return np.zeros(len(found))
-        return self.forest.share(np.array([self.features(*x) for x in found], float))
-
-
-def train_scanner(labelled: DataFrame, most_of_each: int = 5_000) -> Scanner:
-    """Fits a scanner on ``labelled`` findings (the columns of
-    :func:`find_candidates` and ``secret``), at most ``most_of_each`` of
-    either kind, the same in each run.  Without any, it reports nothing."""
+        # An address that no secret's name introduces is none, whatever words stand around it.
+        address = np.array([bool(_ADDRESS.match(x[0])) and not _FOLLOWS.search(x[1]) for x in found])
+        return np.where(address, 0.0, self.forest.share(np.array([self.features(*x) for x in found], float)))
+
+
+def _clear_odds(secret: Counter, secrets: int, other: Counter, others: int) -> dict[str, float]:
+    """How much likelier words stand with secrets than with others, as
+    logarithms, for words whose share differs by over three standard errors."""
+    odds = {}
+    for w in secret | other:
+        a, b = secret[w] + 0.5, other[w] + 0.5
+        ratio = math.log(a / (secrets + 1)) - math.log(b / (others + 1))
+        if abs(ratio) > 3 * math.sqrt(1 / a + 1 / b):
+            odds[w] = ratio
+    return odds
+
+
+def train_scanner(labelled: DataFrame, plain: DataFrame | None = None, most_of_each: int = 5_000) -> Scanner:
+    """Fits a scanner on ``labelled`` findings (value, before, after, path and
+    ``secret``, 1 or 0), at most ``most_of_each`` of either kind, the same in
+    each run.  Without any, it reports nothing.
+
+    ``plain`` candidates are no secrets either, but of forms that nobody
+    reports, like addresses.  They teach the forest what ordinary texts hold,
+    at most as many as there are labelled findings.  Words that stand with
+    them too, at a quarter of the rate or more, say nothing about secrets."""
     order = [F.xxhash64("value", "before"), "value", "before", "after", "path"]
-    rows = [r for kind in (0, 1) for r in labelled.where(F.col("secret") == kind).select(
-        "value", "before", "after", "path", "secret").orderBy(*order).limit(most_of_each).collect()]
+    first = lambda df, n: df.select("value", "before", "after", "path", "secret").orderBy(*order).limit(n).collect()
+    rows = [r for kind in (0, 1) for r in first(labelled.where(F.col("secret") == kind), most_of_each)]
+    secrets = sum(r.secret for r in rows)
+    count = lambda some: Counter(w for r in some for w in {
+        *_near(r.before, r.after), *(f"/{w}" for w in _words(r.path or ""))})
+    held = [count(r for r in rows if r.secret == kind) for kind in (0, 1)]
+    odds = _clear_odds(held[1], secrets, held[0], len(rows) - secrets)
+    if rows and plain is not None:
+        usual = first(plain, len(rows))
+        around = count(usual)
+        odds = {w: x for w, x in odds.items()
+                if 4 * around[w] * len(rows) < (held[0][w] + held[1][w]) * len(usual) or not around[w]}
+        rows += usual
     words = Counter(w for r in rows for w in {*_words(r.before), *_words(r.after)} if 3 < len(w) <= 12)
     pairs = Counter(p for w, n in words.items() for p in _pairs(w))
     total = sum(pairs.values()) + 1
-    secrets = sum(r.secret for r in rows)
-    held = [Counter(), Counter()]
-    for r in rows:
-        held[r.secret].update({*_near(r.before, r.after), *(f"/{w}" for w in _words(r.path or ""))})
-    odds = {w: math.log((held[1][w] + 1) / (secrets + 2)) - math.log((held[0][w] + 1) / (len(rows) - secrets + 2))
-            for w in held[0] | held[1] if held[0][w] + held[1][w] >= 5}
     scanner = Scanner(frozenset(w for w, n in words.items() if n > 1),
                       {p: math.log(n / total) for p, n in pairs.items()}, odds)
     if rows:
@@ -168,7 +202,10 @@ def train_scanner(labelled: DataFrame, most_of_each: int = 5_000) -> Scanner:
 
 
 def _scanner(findings: DataFrame, labelled: DataFrame | None) -> Scanner:
-    return train_scanner(label_by_form(findings) if labelled is None else labelled)
+    by_form = label_by_form(findings)
+    if labelled is None:
+        return train_scanner(by_form)
+    return train_scanner(labelled, by_form.where("secret = 0"))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
@@ -176,8 +213,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     start (code points before it), length and probability, for candidates that
     the forest holds for secrets.  The values themselves are not returned.
 
-    ``labelled`` findings train the forest; without them, those whose form
-    tells do.  Null and empty texts hold none; repeated rows report each."""
+    ``labelled`` findings (see :func:`convive.llm.verdicts.as_examples`) train
+    the forest; without them, those whose form tells do.  Null and empty texts hold none; repeated rows report each."""
     findings = materialize(find_candidates(docs, path), "secret-candidates")
     scanner = _scanner(findings, labelled)
 
