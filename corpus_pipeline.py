@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from convive.llm import mixing, near_duplicates, packing, quality_rules, secrets
-from convive.llm.queries import read
+from convive.llm.queries import known_secrets, read
 from convive.llm.tokens import tokenizer_file
 from convive.session import materialize, scratch_tables
 
@@ -26,7 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces secrets in the texts."""
-    return secrets.redact_secrets(docs)
+    return secrets.redact_secrets(docs, known_secrets(spark, data_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
