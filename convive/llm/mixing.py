@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convive.llm.ranks import with_rank
 from convive.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Random offsets that are tried for each part of a source.
+OFFSETS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:
@@ -42,34 +44,82 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_repeats: int
                     .otherwise(left * F.col("weight") / open_weight).alias("target"))
 
 
+def _copies(share: Column, offset: Column) -> Column:
+    """The whole numbers that the sum of expected copies passes on a document."""
+    passed = lambda n: F.floor(share * n + offset)
+    return passed(F.col("rank") + 1) - passed(F.col("rank"))
+
+
+def _with_offset(sources: DataFrame, docs: DataFrame, share: str, wanted: Column, to_spare: Column,
+                 part: str, seed: int) -> DataFrame:
+    """``sources`` with the columns ``<part>_offset`` and ``<part>_given``: the
+    random offset by which ``docs`` give the words ``wanted`` most nearly, and
+    what they give by it.  One that leaves more open than ``to_spare`` allows
+    is taken only if all do."""
+    offset = lambda i: F.pmod(F.xxhash64(F.lit(seed), F.lit(part), F.lit(i), "source_no"),
+                              F.lit(1 << 30)) / float(1 << 30)
+    given = docs.groupBy("source_no").agg(F.array(*(
+        F.sum(_copies(F.col(share), offset(i)) * F.col("size")) for i in range(OFFSETS))).alias("tries"))
+    words = lambda i: F.coalesce(F.get("tries", F.lit(i)), F.lit(0))
+    left = lambda i: F.col("target") - F.col("given_before") - words(i)
+    best = F.array_min(F.array(*(F.struct(
+        F.greatest(-left(i), left(i) - to_spare, F.lit(0.0)), F.abs(wanted - words(i)),
+        offset(i).alias("offset"), words(i).alias("given")) for i in range(OFFSETS))))
+    return (sources.join(given, "source_no", "left").withColumn("best", best)
+            .withColumn(f"{part}_offset", F.col("best.offset")).withColumn(f"{part}_given", F.col("best.given"))
+            .drop("best", "tries"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3,
                 seed: int = 7) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, source, text).
 
-    Within a source every document has the same expected number of copies.
-    Documents stand in order of size; the expected copies are summed along
-    that order from one random offset, and a document is taken once for each
-    whole number that the sum passes on it.  That keeps the words taken from a
-    source within about one document of its target, and reruns agree.
+    The documents of a source stand in order of size.  Their expected copies
+    are summed along that order from one random offset, and a document is taken
+    once for each whole number that the sum passes on it.  As a single document
+    can hold much of its source, the longer ones, with half of the words or
+    more, are drawn first; the expected copies of the shorter ones then make up
+    for what those gave too much or too little.  Of ``OFFSETS`` random offsets
+    the one that comes nearest to the target is kept.  Reruns agree.
 
     Returns doc_id, source, size (words; null text: 0), source_size, target,
-    copies and taken (words), one row per row of ``docs``.  Null sources are
-    one source; a source without words has the target 0 and gives nothing.
+    copies (``most_repeats`` at most) and taken (words), one row per row of
+    ``docs``.  Null sources are one source; a source without words has the
+    target 0 and gives nothing.
     """
+    # Four classes for each doubling of the size.
     sizes = materialize(docs.select(
         "doc_id", "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "mix-sizes")
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        .withColumn("size_class", F.floor(4 * F.log2(F.col("size") + 1.0))), "mix-sizes")
     # One row per source.
     sources = materialize(source_targets(sizes, weights, most_repeats), "mix-sources")
-    known = sizes.join(sources.withColumnRenamed("source", "name"),
-                       F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    names = sources.select("source_no", F.col("source").alias("name"))
+    known = sizes.join(names, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    upward = Window.partitionBy("source_no").orderBy("size_class")
+    short = (known.groupBy("source_no", "size_class").agg(F.sum("size").alias("words"))
+             .withColumn("short_size", F.sum("words").over(upward)).join(sources, "source_no")
+             .where(2 * F.col("short_size") <= F.col("source_size")).groupBy("source_no")
+             .agg(F.max("size_class").alias("short_class"), F.max("short_size").alias("short_size")))
+    share = lambda words, size: F.when(F.col(size) > 0, words / F.col(size)).otherwise(0.0)
+    plan = (sources.join(short, "source_no", "left").fillna({"short_class": -1, "short_size": 0})
+            .withColumn("long_share", share(F.col("target"), "source_size")))
     ranked = with_rank(known, ["size", "doc_id"], "source_no", "mix-order")
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / float(1 << 30)
-    passed = lambda n: F.floor(share * n + offset)
-    copies = passed(F.col("rank") + 1) - passed(F.col("rank"))
-    return (ranked.withColumn("copies", copies.cast("long"))
+    is_short = F.col("size_class") <= F.col("short_class")
+    part = lambda plan, own: ranked.join(plan.drop("source"), "source_no").where(own)
+
+    most = F.col("short_size") * float(most_repeats)
+    even = F.col("long_share") * (F.col("source_size") - F.col("short_size"))
+    plan = _with_offset(plan.withColumn("given_before", F.lit(0)), part(plan, ~is_short), "long_share",
+                        even, most, "long", seed)
+    left = F.greatest(F.lit(0.0), F.least(most, F.col("target") - F.col("long_given")))
+    plan = materialize(plan.withColumn("given_before", F.col("long_given"))
+                       .withColumn("short_share", share(left, "short_size")), "mix-long")
+    plan = materialize(_with_offset(plan, part(plan, is_short), "short_share", left, F.lit(float("inf")),
+                                    "short", seed), "mix-plan")
+    copies = F.when(is_short, _copies(F.col("short_share"), F.col("short_offset"))).otherwise(
+        _copies(F.col("long_share"), F.col("long_offset")))
+    return (ranked.join(plan.drop("source"), "source_no").withColumn("copies", copies.cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 

@@ -46,6 +46,18 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(str, mix_sources(documents(spark)).collect())) == sorted(map(str, rows))
 
 
+def test_shorter_documents_make_up_for_a_very_long_one(spark):
+    # Made-up rows: one document holds a third of its source.
+    rows = [(i, "w " * (20 + i * 7 % 40), None, "ab"[i % 2], i, "x") for i in range(400)]
+    rows.append((400, "w " * 4000, None, "a", 1, "x"))
+    given, wanted = collections.Counter(), {}
+    for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect():
+        given[r.source] += r.taken
+        wanted[r.source] = r.target
+        assert r.taken <= 3 * r.size
+    assert all(given[s] == pytest.approx(wanted[s], rel=0.01) for s in wanted)
+
+
 def test_documents_are_repeated_as_planned(spark):
     docs = documents(spark).where("doc_id is null or doc_id <> 5")
     plan = {(r.doc_id, r.source): r.copies for r in mix_sources(docs).collect() if r.copies}
