@@ -102,8 +102,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
              .where(2 * F.col("short_size") <= F.col("source_size")).groupBy("source_no")
              .agg(F.max("size_class").alias("short_class"), F.max("short_size").alias("short_size")))
     share = lambda words, size: F.when(F.col(size) > 0, words / F.col(size)).otherwise(0.0)
-    plan = (sources.join(short, "source_no", "left").fillna({"short_class": -1, "short_size": 0})
-            .withColumn("long_share", share(F.col("target"), "source_size")))
+    # Written, so that its small size is known and a source with most rows isn't joined in one task.
+    plan = materialize(sources.join(short, "source_no", "left").fillna({"short_class": -1, "short_size": 0})
+                       .withColumn("long_share", share(F.col("target"), "source_size")), "mix-parts")
     ranked = with_rank(known, ["size", "doc_id"], "source_no", "mix-order")
     is_short = F.col("size_class") <= F.col("short_class")
     part = lambda plan, own: ranked.join(plan.drop("source"), "source_no").where(own)
