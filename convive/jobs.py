@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from convive.plans import (business, curation, evaluation, future, history, model, newcomers, prepare,
-                           quality, rings, sampling, serving, social, splits, staging, training, vocabulary)
+from convive.plans import (business, curation, evaluation, future, history, influence, model, newcomers,
+                           prepare, quality, rings, sampling, serving, social, splits, staging, training, vocabulary)
 from convive.session import checkpoint_root, materialize, scratch_path
 from convive.sources import Tables
 
@@ -178,6 +178,12 @@ def friend_covisits(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.friend_covisits(p.curated(), p.edges())
 
 
+def observed_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often friends follow each user to a business, beside the learned influence."""
+    p = Prepared(spark, data_dir)
+    return influence.observed_influence(p.curated(), p.edges(), p.t.user_factors())
+
+
 def implicit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return Prepared(spark, data_dir).groups()
 

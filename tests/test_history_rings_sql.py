@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from convive import jobs
 from convive.operators.similar import most_similar
-from convive.plans import history, model, rings
+from convive.plans import history, influence, model, rings
 from tests.oracle import assert_same, duck
 
 CASES = [
     (jobs.interaction_features, history.INTERACTION_FEATURES_SQL),
+    (jobs.observed_influence, influence.OBSERVED_INFLUENCE_SQL),
     (jobs.spam_rings, rings.SPAM_RINGS_SQL),
     (jobs.similar_businesses, model.SIMILAR_BUSINESSES_SQL),
 ]
@@ -33,6 +34,19 @@ def test_later_reviews_change_no_earlier_row(spark, odd):
         history.interaction_features(curated, edges))
 
 
+def test_only_first_visits_of_friends_count(spark):
+    """Made-up visits: a leads b at x, both come to y on one day, c is no friend."""
+    visits = [("a", "x", "2020-01-01 10:00:00"), ("b", "x", "2020-01-03 10:00:00"), ("a", "x", "2020-01-09 10:00:00"),
+              ("c", "x", "2020-01-02 10:00:00"), ("a", "y", "2020-02-01 23:00:00"), ("b", "y", "2020-02-01 01:00:00"),
+              ("d", "z", "2020-01-01 10:00:00"), ("e", "z", "2020-01-01 11:00:00")]
+    curated = spark.createDataFrame(visits, "user_id string, business_id string, ts string").selectExpr(
+        "user_id", "business_id", "cast(ts as timestamp) review_ts")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("e", "d")], "src_user_id string, dst_user_id string")
+    factors = spark.createDataFrame([("a", 0.5), ("c", 1.0)], "user_id string, gamma float")
+    assert {tuple(r) for r in influence.observed_influence(curated, edges, factors).collect()} == {
+        ("a", 1, 0, 1, 1.0, 0.5), ("b", 0, 1, 1, 0.0, None), ("d", 0, 0, 1, None, None), ("e", 0, 0, 1, None, None)}
+
+
 def test_chains_of_shared_texts_form_one_ring(spark):
     """Made-up reviews: each account shares a text with the next one only, and one text is everywhere."""
     chain = [(f"u{i:03}", f"text {k}", "x") for i in range(40) for k in (i, i + 1)]
