@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
+from convive.operators import scoring
 from convive.operators.scoring import merge_top_n, rank_blocked, top_n_blocked
 
 QUERIES = [("q1", [1.0, 0.0], 3), ("q2", [0.0, 1.0], 0), ("q3", [0.5, 0.5], None),
@@ -67,3 +68,29 @@ def test_rank_matches_brute_force(spark):
         ahead = sum(1 for iid, s in keep if s > ts or (s == ts and iid < tid))
         want[qid] = (ahead, len(keep))
     assert got == want
+
+
+def test_memory_of_a_block_does_not_grow_with_its_rows(monkeypatch):
+    draws = np.random.default_rng(3)
+    q, items = draws.normal(size=(1000, 8)), draws.normal(size=(500, 8)).astype(np.float32)
+    monkeypatch.setattr(scoring, "_CELLS", 5000)
+    scores = scoring._Scores(q, items)
+    parts = [s for _, s in scores.slices()]
+    assert max(s.size for s in parts) <= 5000
+    assert np.all(np.abs(np.vstack(parts) - q @ items.T) <= scores.error[:, None])
+
+
+def test_near_ties_in_large_blocks_are_ranked_exactly(spark):
+    # Scores closer to each other than single precision can tell.
+    items = [(f"i{k:04d}", [1.0 + (k * 37 % 1000) * 1e-12, 0.5]) for k in range(1000)]
+    q = spark.createDataFrame([("q", [1.0, 1.0], 5)], "qid string, qvec array<double>, top_n int")
+    i = spark.createDataFrame(items, "item_id string, ivec array<double>")
+    want = _brute_top([("q", [1.0, 1.0], 1000)], items)
+    order = [r[1] for r in sorted(want, key=lambda r: r[3])]
+    got = {r["rank"]: r["item_id"] for r in merge_top_n(top_n_blocked(q, i), q).collect()}
+    assert [got[k] for k in range(1, 6)] == order[:5]
+    target = order[700]
+    case = spark.createDataFrame([("q", [1.0, 1.0], target, sum(dict(items)[target]), order[:3])],
+                                 "qid string, qvec array<double>, target_id string, target_score double, "
+                                 "masked array<string>")
+    assert rank_blocked(case, i).first()[1:] == (697, 997)
