@@ -19,30 +19,35 @@ from convive.operators.weighted import draw_weighted
 
 #: Even draws from the popularity distribution; they stand for all businesses.
 DRAWS = 16_384
-_USERS_PER_TASK = 256
-
-
-def _loss(u: np.ndarray, v: np.ndarray, w: np.ndarray, others: np.ndarray, chance: np.ndarray, ridge: float) -> float:
-    return (w @ np.logaddexp(0, -v @ u) + w.sum() * (chance @ np.logaddexp(0, others @ u) + ridge / 2 * u @ u))
+_USERS_PER_TASK = 64
 
 
 def fit_vector(v: np.ndarray, w: np.ndarray, others: np.ndarray, chance: np.ndarray, steps: int = 12,
                ridge: float = 1e-3) -> np.ndarray:
     """The user vector with the least loss for visited businesses ``v`` with weights
     ``w``, against ``others`` drawn by ``chance``; ``ridge`` keeps it finite."""
-    u = np.zeros(v.shape[1])
-    total, now = w.sum(), _loss(u, v, w, others, chance, ridge)
+    total, rough = w.sum(), others.astype(np.float32)
+
+    def loss(u: np.ndarray, own: np.ndarray, drawn: np.ndarray) -> float:
+        return w @ np.logaddexp(0, -own) + total * (chance @ np.logaddexp(0, drawn) + ridge / 2 * u @ u)
+
+    # Scores are linear in the vector, so a move is scored once, whatever its size.
+    u, own, drawn = np.zeros(v.shape[1]), np.zeros(len(v)), np.zeros(len(others))
+    now = loss(u, own, drawn)
     for _ in range(steps):
-        s, t = 1 / (1 + np.exp(v @ u)), 1 / (1 + np.exp(-others @ u))
+        s, t = 1 / (1 + np.exp(own)), 1 / (1 + np.exp(-drawn))
         slope = -(w * s) @ v + total * ((chance * t) @ others + ridge * u)
-        bend = ((w * s * (1 - s))[:, None] * v).T @ v + total * (
-            ((chance * t * (1 - t))[:, None] * others).T @ others + ridge * np.eye(len(u)))
+        # Single precision will do for the bend, which only shapes the move.
+        scaled = rough * np.sqrt(chance * t * (1 - t)).astype(np.float32)[:, None]
+        bend = ((w * s * (1 - s))[:, None] * v).T @ v + total * (scaled.T @ scaled + ridge * np.eye(len(u)))
         move, size = np.linalg.solve(bend, slope), 1.0
-        while size > 1e-4 and (new := _loss(u - size * move, v, w, others, chance, ridge)) >= now:
+        by_own, by_drawn = v @ move, others @ move
+        while size > 1e-4 and (new := loss(u - size * move, own - size * by_own, drawn - size * by_drawn)) >= now:
             size /= 2
         if size <= 1e-4:
             break
-        gained, now, u = now - new, new, u - size * move
+        gained, now = now - new, new
+        u, own, drawn = u - size * move, own - size * by_own, drawn - size * by_drawn
         if gained < 1e-9 * total:
             break
     return u
@@ -71,7 +76,9 @@ def fit_new_users(curated: DataFrame, user_factors: DataFrame, item_factors: Dat
         return pd.DataFrame(out, columns=["user_id", "vec", "gamma", "n_edges"])
 
     tasks = max(1, -(-edges.select("user_id").distinct().count() // _USERS_PER_TASK))
-    return edges.groupBy(hash_bucket("user_id", tasks).alias("task")).applyInPandas(
+    # A user takes long for a few bytes, so that tasks must not be put together by their size.
+    return edges.withColumn("task", hash_bucket("user_id", tasks)).repartition(tasks, "task").groupBy(
+        "task").applyInPandas(
         fit, "user_id string, vec array<float>, gamma float, n_edges long")
 
 

@@ -81,3 +81,11 @@ def test_no_new_users(prepared):
     p = prepared
     everyone = p.curated().select("user_id").distinct().withColumn("vec", F.array(F.lit(0.0)))
     assert newcomers.fit_new_users(p.curated(), everyone, p.t.item_factors(), p.popularity()).count() == 0
+
+
+def test_fitting_is_spread_over_tasks_however_few_bytes_it_reads(prepared, monkeypatch):
+    monkeypatch.setattr(newcomers, "_USERS_PER_TASK", 10)
+    p = prepared
+    known = p.t.user_factors().where("user_id > 'V'")
+    new = newcomers.fit_new_users(p.curated(), known, p.t.item_factors(), p.popularity())
+    assert new.select(F.spark_partition_id()).distinct().count() > 1
