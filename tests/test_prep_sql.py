@@ -21,3 +21,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_interactions_are_made_without_writing_texts(spark, sf001, monkeypatch):
+    written, write = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: written.append(df.columns) or write(df, name))
+    jobs.curated_interactions(spark, sf001)
+    assert written and not any("text" in columns for columns in written)
