@@ -7,6 +7,7 @@ block) pairs hold no rows on one side.
 """
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
@@ -80,6 +81,33 @@ def test_memory_of_a_block_does_not_grow_with_its_rows(monkeypatch):
     assert np.all(np.abs(np.vstack(parts) - q @ items.T) <= scores.error[:, None])
 
 
+def test_scores_of_a_tile_fit_the_processors_cache():
+    draws = np.random.default_rng(4)
+    q, items = draws.normal(size=(300, 8)), draws.normal(size=(5000, 8)).astype(np.float32)
+    scores = scoring._Scores(q, items)
+    tiles = [(own, at, t) for own in scoring._chunks(300) for at, t in scores.tiles(own)]
+    assert sum(t.size for *_, t in tiles) == 300 * 5000 and max(t.nbytes for *_, t in tiles) <= 2 ** 20
+    for own, at, t in tiles:
+        assert np.all(np.abs(t - items[at:at + len(t)] @ q[own].T) <= scores.error[own])
+
+
+def test_distances_of_a_tile_are_compared_as_by_the_formula():
+    draws, n = np.random.default_rng(5), 60
+    lat, lon = draws.normal(40, 1, 200), draws.normal(-80, 1, 200)
+    at = draws.normal(40, 1, n), draws.normal(-80, 1, n)
+    # Every limit is the very distance of an item, or the next smaller number.
+    most = scoring._haversine(*at, lat[:n], lon[:n])
+    most[::2] = np.nextafter(most[::2], 0)
+    most[-3:] = -1, 30_000, 0
+    queries = pd.DataFrame({c: [None] * n for c in scoring.QUERY_FILTER_COLS}).assign(f_max_km=most, f_lat=at[0], f_lon=at[1])
+    items = pd.DataFrame({c: [None] * 200 for c in scoring.ITEM_META_COLS}).assign(
+        has_meta=True, latitude=lat, longitude=lon)
+    passing = scoring.ItemFilter(queries, items).tile(slice(0, n), 0, 200)
+    want = scoring._haversine(*at, lat[:, None], lon[:, None]) <= most
+    want[:, -1] = True  # a limit of 0 is none
+    assert np.array_equal(passing, want)
+
+
 def test_near_ties_in_large_blocks_are_ranked_exactly(spark):
     # Scores closer to each other than single precision can tell.
     items = [(f"i{k:04d}", [1.0 + (k * 37 % 1000) * 1e-12, 0.5]) for k in range(1000)]
